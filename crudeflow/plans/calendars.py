@@ -124,3 +124,68 @@ def roll_distance(settlements: DataFrame, calendar: DataFrame, window_days: int
         "settlement_date", "delivery_month", "last_trade",
         F.datediff("last_trade", "settlement_date").alias("days_to_last_trade"),
     )
+
+
+# Reference SQL (DuckDB) over the received tables, stating what the
+# functions above return.
+
+BID_WEEKS_PARSED_SQL = r"""
+SELECT bid_week,
+       CAST(strptime('1 ' || regexp_replace(trim(bid_week), '\s*Delivery$', ''), '%d %B %Y') AS DATE)
+         AS delivery_month,
+       CAST(strptime(start_date, '%m/%d/%Y') AS DATE) AS start_date,
+       CAST(strptime(end_date, '%m/%d/%Y') AS DATE) AS end_date
+FROM bid_weeks
+"""
+
+BID_WEEK_CALENDAR_SQL = f"""
+SELECT CAST(year(start_date) AS INTEGER) AS year, delivery_month, start_date AS first_trade,
+       end_date AS last_trade,
+       CAST(end_date + CASE dayofweek(end_date) WHEN 5 THEN 3 WHEN 6 THEN 2 ELSE 1 END AS DATE)
+         AS nos_date
+FROM ({BID_WEEKS_PARSED_SQL}) p
+"""
+
+BUILD_CALENDAR_SQL = f"""
+SELECT year, delivery_month, first_trade, last_trade, nos_date FROM nos_calendar
+UNION ALL
+SELECT * FROM ({BID_WEEK_CALENDAR_SQL}) h
+WHERE delivery_month < (SELECT min(delivery_month) FROM nos_calendar)
+"""
+
+CALENDAR_MISSING_MONTHS_SQL = f"""
+WITH c AS ({BUILD_CALENDAR_SQL})
+SELECT CAST(m AS DATE) AS delivery_month
+FROM (SELECT unnest(generate_series(min(delivery_month), max(delivery_month), INTERVAL 1 MONTH)) AS m FROM c)
+WHERE CAST(m AS DATE) NOT IN (SELECT delivery_month FROM c)
+"""
+
+BUILD_HOLIDAYS_SQL = """
+SELECT year, holiday,
+       CAST(try_strptime(regexp_replace(trim(observed), '^[^ ]* ?', ''), '%B %d, %Y') AS DATE)
+         AS observed_date,
+       CASE WHEN contains(lower(holiday), 'early close') THEN 'Early Close' ELSE 'Holiday' END
+         AS holiday_type
+FROM holiday_sheet
+"""
+
+# One calendar row per NOS date: the lowest delivery month among ties.
+PROMPT_CALENDAR_SQL = f"""
+SELECT DISTINCT ON (nos_date) nos_date, delivery_month, first_trade, last_trade
+FROM ({BUILD_CALENDAR_SQL}) c
+ORDER BY nos_date, delivery_month, first_trade, last_trade
+"""
+
+
+def _prompt_month_by_date_sql() -> str:
+    from crudeflow.plans.settlements import STORED_SETTLEMENTS_SQL
+
+    return f"""
+WITH d AS (SELECT DISTINCT settlement_date FROM ({STORED_SETTLEMENTS_SQL}) s),
+     p AS ({PROMPT_CALENDAR_SQL})
+SELECT d.settlement_date, p.delivery_month, p.first_trade, p.last_trade, p.nos_date
+FROM d ASOF JOIN p ON d.settlement_date < p.nos_date
+"""
+
+
+PROMPT_MONTH_BY_DATE_SQL = _prompt_month_by_date_sql()

@@ -234,3 +234,128 @@ def benchmark_missing_days(implied: DataFrame, benchmarks: DataFrame) -> DataFra
 
 def read_spot(spark: SparkSession, path: str) -> DataFrame | None:
     return read_table(spark, path, SPOT)
+
+
+# Reference SQL (DuckDB) over the received tables, stating what the
+# functions above return; the prompt lookup is an ASOF join.
+
+def _sql():
+    from crudeflow.plans.calendars import PROMPT_CALENDAR_SQL
+    from crudeflow.plans.settlements import RANKED_SETTLEMENTS_SQL, STORED_SETTLEMENTS_SQL
+
+    monthly = f"""
+SELECT * FROM ({STORED_SETTLEMENTS_SQL}) s
+WHERE instrument IS NOT NULL AND NOT (contains(instrument, '/') OR contains(instrument, 'H')
+      OR contains(instrument, 'Q') OR contains(instrument, 'Cal'))
+"""
+    spot = f"""
+SELECT m.settlement_date, m.market, m.instrument, m.settlement_value, m.instrument_start,
+       m.instrument_end, p.first_trade, p.last_trade, p.nos_date
+FROM ({monthly}) m ASOF JOIN ({PROMPT_CALENDAR_SQL}) p ON m.settlement_date < p.nos_date
+WHERE m.instrument_start = p.delivery_month
+"""
+    implied = f"""
+SELECT d.settlement_date, d.market, d.instrument,
+       CAST(round(d.settlement_value, 3) AS DECIMAL(18,3)) AS differential,
+       CAST(round(c.settlement_value + round(d.settlement_value, 3), 3) AS DECIMAL(18,3)) AS implied_price,
+       c.settlement_value AS wti_cma, d.instrument_start, d.instrument_end, d.first_trade,
+       d.last_trade, d.nos_date
+FROM ({spot}) d
+JOIN (SELECT * FROM ({STORED_SETTLEMENTS_SQL}) s WHERE market = 'CS') c
+  ON c.settlement_date = d.settlement_date AND c.instrument = d.instrument
+WHERE d.market NOT IN ('CS', 'CL')
+"""
+    benchmarks = """
+SELECT price_date,
+       CASE lower(rtrim(market)) WHEN 'cushing, ok' THEN 'WTI' ELSE 'Brent' END AS series, value
+FROM benchmark_quotes
+WHERE delivery_period = 'Spot Price FOB' AND lower(rtrim(market)) IN ('cushing, ok', 'europe brent')
+"""
+    with_benchmarks = f"""
+SELECT i.*, w.value AS wti_spot, b.value AS brent_spot
+FROM ({implied}) i
+JOIN (SELECT * FROM ({benchmarks}) x WHERE series = 'WTI') w ON w.price_date = i.settlement_date
+JOIN (SELECT * FROM ({benchmarks}) x WHERE series = 'Brent') b ON b.price_date = i.settlement_date
+"""
+    landed = f"""
+SELECT settlement_date, market, instrument, CAST(landed_at AS DATE) AS landed_on
+FROM ({RANKED_SETTLEMENTS_SQL}) r WHERE is_first
+"""
+    incremental = f"""
+WITH s AS (SELECT * FROM ({spot}) x JOIN ({landed}) l USING (settlement_date, market, instrument)),
+     d AS (SELECT landed_on, max(settlement_date) AS latest FROM s GROUP BY landed_on),
+     m AS (SELECT landed_on, max(latest) OVER (ORDER BY landed_on ROWS BETWEEN UNBOUNDED PRECEDING
+                                               AND 1 PRECEDING) AS mark FROM d)
+SELECT settlement_date, market, instrument, settlement_value, instrument_start, instrument_end,
+       first_trade, last_trade, nos_date
+FROM s JOIN m USING (landed_on) WHERE mark IS NULL OR settlement_date > mark
+"""
+    differentials = f"""
+SELECT market, instrument_start AS delivery_month, count(differential) AS days,
+       avg(CAST(differential AS DOUBLE)) AS mean_differential,
+       min(CAST(differential AS DOUBLE)) AS min_differential,
+       max(CAST(differential AS DOUBLE)) AS max_differential,
+       avg(CAST(implied_price AS DOUBLE)) AS mean_implied
+FROM ({implied}) i GROUP BY market, instrument_start
+"""
+    return {
+        "monthly_instruments": monthly,
+        "spot_prices": spot,
+        "implied_prices": implied,
+        "benchmark_spot_series": benchmarks,
+        "prices_with_benchmarks": with_benchmarks,
+        "spot_incremental": incremental,
+        "spot_backfill_gaps": f"""
+SELECT * FROM ({spot}) s
+WHERE (settlement_date, market, instrument) NOT IN
+      (SELECT (settlement_date, market, instrument) FROM ({incremental}) i)
+""",
+        "market_month_differentials": differentials,
+        "discount_to_benchmarks": f"""
+SELECT settlement_date, market, instrument, CAST(implied_price AS DOUBLE) AS implied_price,
+       wti_spot, brent_spot, CAST(implied_price AS DOUBLE) - wti_spot AS discount_to_wti,
+       CAST(implied_price AS DOUBLE) - brent_spot AS discount_to_brent
+FROM ({with_benchmarks}) p
+""",
+        "benchmark_missing_days": f"""
+WITH i AS (SELECT settlement_date, count(*) AS implied_rows FROM ({implied}) x GROUP BY 1),
+     b AS ({benchmarks})
+SELECT settlement_date,
+       NOT EXISTS (SELECT 1 FROM b WHERE b.series = 'WTI' AND b.price_date = i.settlement_date)
+         AS missing_wti,
+       NOT EXISTS (SELECT 1 FROM b WHERE b.series = 'Brent' AND b.price_date = i.settlement_date)
+         AS missing_brent,
+       implied_rows
+FROM i
+WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.series = 'WTI' AND b.price_date = i.settlement_date)
+   OR NOT EXISTS (SELECT 1 FROM b WHERE b.series = 'Brent' AND b.price_date = i.settlement_date)
+""",
+        "instrument_types": f"""
+SELECT instrument,
+       CASE WHEN base IS NOT NULL AND contains(instrument, '/') THEN base || '_dual' ELSE base END
+         AS instrument_type,
+       NOT (contains(instrument, '/') OR contains(instrument, 'H') OR contains(instrument, 'Q')
+            OR contains(instrument, 'Cal')) AS is_monthly
+FROM (SELECT instrument,
+             CASE WHEN regexp_matches(instrument, 'Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec')
+                    THEN 'Monthly'
+                  WHEN contains(instrument, 'H') THEN 'Half year'
+                  WHEN contains(instrument, 'Cal') THEN 'Calendar year'
+                  WHEN contains(instrument, 'Q') THEN 'Quarter' END AS base
+      FROM (SELECT DISTINCT instrument FROM ({STORED_SETTLEMENTS_SQL}) s WHERE instrument IS NOT NULL))
+""",
+    }
+
+
+_PRICE_SQL = _sql()
+MONTHLY_INSTRUMENTS_SQL = _PRICE_SQL["monthly_instruments"]
+SPOT_PRICES_SQL = _PRICE_SQL["spot_prices"]
+IMPLIED_PRICES_SQL = _PRICE_SQL["implied_prices"]
+BENCHMARK_SPOT_SERIES_SQL = _PRICE_SQL["benchmark_spot_series"]
+PRICES_WITH_BENCHMARKS_REFERENCE_SQL = _PRICE_SQL["prices_with_benchmarks"]
+SPOT_INCREMENTAL_SQL = _PRICE_SQL["spot_incremental"]
+SPOT_BACKFILL_GAPS_SQL = _PRICE_SQL["spot_backfill_gaps"]
+MARKET_MONTH_DIFFERENTIALS_SQL = _PRICE_SQL["market_month_differentials"]
+DISCOUNT_TO_BENCHMARKS_SQL = _PRICE_SQL["discount_to_benchmarks"]
+BENCHMARK_MISSING_DAYS_SQL = _PRICE_SQL["benchmark_missing_days"]
+INSTRUMENT_TYPES_SQL = _PRICE_SQL["instrument_types"]

@@ -40,3 +40,35 @@ def request_manifest(dates: DataFrame, template: str = DEFAULT_TEMPLATE) -> Data
     for token, fmt in (("YYYY", "yyyy"), ("MM", "MM"), ("DD", "dd")):
         location = F.replace(location, F.lit(token), F.date_format(d, fmt))
     return dates.select("settlement_date", location.alias("location"))
+
+
+# Reference SQL (DuckDB) over the received tables for the default as-of date
+# 2021-01-04 (yesterday 2021-01-03).
+
+def _sql():
+    from crudeflow.plans.calendars import BUILD_HOLIDAYS_SQL
+    from crudeflow.plans.settlements import STORED_SETTLEMENTS_SQL
+
+    missing = f"""
+SELECT CAST(d AS DATE) AS settlement_date
+FROM (SELECT unnest(generate_series(DATE '2021-01-03' - INTERVAL 3 MONTH, DATE '2021-01-03',
+                                    INTERVAL 1 DAY)) AS d)
+WHERE dayofweek(d) NOT IN (0, 6)
+  AND CAST(d AS DATE) NOT IN (SELECT settlement_date FROM ({STORED_SETTLEMENTS_SQL}) s)
+"""
+    excluding = f"""
+SELECT * FROM ({missing}) m
+WHERE settlement_date NOT IN (SELECT observed_date FROM ({BUILD_HOLIDAYS_SQL}) h
+                              WHERE holiday_type = 'Holiday' AND observed_date IS NOT NULL)
+"""
+    manifest = f"""
+SELECT settlement_date,
+       replace(replace(replace('{DEFAULT_TEMPLATE}', 'YYYY', strftime(settlement_date, '%Y')),
+                       'MM', strftime(settlement_date, '%m')), 'DD', strftime(settlement_date, '%d'))
+         AS location
+FROM ({missing}) m
+"""
+    return missing, excluding, manifest
+
+
+MISSING_SETTLEMENT_DATES_SQL, MISSING_DATES_EXCLUDING_HOLIDAYS_SQL, SETTLEMENT_REQUEST_MANIFEST_SQL = _sql()

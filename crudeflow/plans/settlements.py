@@ -243,3 +243,129 @@ def settlement_high_water(settlements: DataFrame | None) -> DataFrame | None:
         F.max("settlement_date").alias("high_water"),
         F.count(F.lit(1)).alias("stored_rows"),
     )
+
+
+# Reference SQL (DuckDB) over the received tables, stating what the
+# functions above return; written with windows rather than grouped structs.
+
+TYPED_SETTLEMENT_ROWS_SQL = r"""
+SELECT export_file, line_no, landed_at,
+       CASE WHEN regexp_full_match(settlement_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN CAST(try_strptime(settlement_date, '%Y-%m-%d') AS DATE) END AS settlement_date,
+       product_code AS market,
+       instrument,
+       CASE WHEN regexp_full_match(settlement_price, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+            THEN TRY_CAST(settlement_price AS DECIMAL(18,6)) END AS settlement_value,
+       CASE WHEN regexp_full_match(instrument_start_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN CAST(try_strptime(instrument_start_date, '%Y-%m-%d') AS DATE) END AS instrument_start,
+       CASE WHEN regexp_full_match(instrument_end_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN CAST(try_strptime(instrument_end_date, '%Y-%m-%d') AS DATE) END AS instrument_end
+FROM settlement_exports
+"""
+
+TYPED_SETTLEMENT_ROWS_NO_LOAD_TIME_SQL = (
+    "SELECT * EXCLUDE (landed_at) FROM (" + TYPED_SETTLEMENT_ROWS_SQL + ") t"
+)
+
+# Valid typed lines, each flagged when it is the first of its key.
+RANKED_SETTLEMENTS_SQL = f"""
+SELECT *, row_number() OVER (PARTITION BY settlement_date, market, instrument
+                             ORDER BY landed_at, export_file, line_no) = 1 AS is_first
+FROM ({TYPED_SETTLEMENT_ROWS_SQL}) t
+WHERE settlement_date IS NOT NULL AND market IS NOT NULL AND instrument IS NOT NULL
+"""
+
+STORED_SETTLEMENTS_SQL = f"""
+SELECT settlement_date, market, instrument, settlement_value, instrument_start, instrument_end
+FROM ({RANKED_SETTLEMENTS_SQL}) r WHERE is_first
+"""
+
+SETTLEMENT_LOAD_AUDIT_SQL = f"""
+WITH all_rows AS (SELECT count(*) AS n FROM settlement_exports),
+     ranked AS (SELECT count(*) FILTER (WHERE is_first) AS ins, count(*) AS valid
+                FROM ({RANKED_SETTLEMENTS_SQL}) r)
+SELECT 'inserted' AS status, ins AS rows FROM ranked
+UNION ALL SELECT 'duplicate', valid - ins FROM ranked
+UNION ALL SELECT 'invalid', (SELECT n FROM all_rows) - valid FROM ranked
+"""
+
+SETTLEMENT_FILE_STATUS_SQL = f"""
+WITH t AS ({TYPED_SETTLEMENT_ROWS_SQL}),
+     firsts AS (SELECT export_file, count(*) AS inserted_rows
+                FROM ({RANKED_SETTLEMENTS_SQL}) r WHERE is_first GROUP BY export_file)
+SELECT t.export_file, min(t.landed_at) AS landed_at, count(*) AS rows,
+       count(*) FILTER (WHERE settlement_date IS NOT NULL AND market IS NOT NULL
+                        AND instrument IS NOT NULL) AS valid_rows,
+       coalesce(any_value(f.inserted_rows), 0) AS inserted_rows,
+       CASE WHEN count(*) FILTER (WHERE settlement_date IS NOT NULL AND market IS NOT NULL
+                                  AND instrument IS NOT NULL) > 0
+            THEN 'loaded' ELSE 'failed' END AS status
+FROM t LEFT JOIN firsts f USING (export_file)
+GROUP BY t.export_file
+"""
+
+SETTLEMENT_QUARANTINE_SQL = r"""
+WITH c AS (
+  SELECT export_file, line_no, settlement_date, product_code, instrument, settlement_price,
+         instrument_start_date, instrument_end_date,
+         regexp_full_match(coalesce(settlement_date, ''), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+           AND try_strptime(settlement_date, '%Y-%m-%d') IS NOT NULL AS date_ok,
+         product_code IS NOT NULL AND instrument IS NOT NULL AS key_ok,
+         regexp_full_match(coalesce(settlement_price, ''), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+           AND TRY_CAST(settlement_price AS DECIMAL(18,6)) IS NOT NULL AS price_ok,
+         regexp_full_match(coalesce(instrument_start_date, ''), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+           AND try_strptime(instrument_start_date, '%Y-%m-%d') IS NOT NULL AS start_ok,
+         regexp_full_match(coalesce(instrument_end_date, ''), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+           AND try_strptime(instrument_end_date, '%Y-%m-%d') IS NOT NULL AS end_ok
+  FROM settlement_exports)
+SELECT export_file, line_no,
+       CASE WHEN NOT date_ok THEN 'bad_date' WHEN NOT key_ok THEN 'missing_key'
+            WHEN NOT price_ok THEN 'bad_price' ELSE 'bad_period' END AS reason,
+       CASE WHEN NOT date_ok THEN settlement_date
+            WHEN NOT key_ok THEN coalesce(product_code, instrument)
+            WHEN NOT price_ok THEN settlement_price
+            WHEN NOT start_ok THEN instrument_start_date
+            ELSE instrument_end_date END AS raw_value
+FROM c
+WHERE NOT (date_ok AND key_ok AND price_ok AND start_ok AND end_ok)
+"""
+
+SETTLEMENT_CORRECTIONS_SQL = f"""
+WITH v AS (
+  SELECT *, row_number() OVER w AS pos, count(*) OVER (PARTITION BY settlement_date, market, instrument) AS versions
+  FROM ({RANKED_SETTLEMENTS_SQL}) r
+  WINDOW w AS (PARTITION BY settlement_date, market, instrument ORDER BY landed_at, export_file, line_no))
+SELECT settlement_date, market, instrument,
+       max(settlement_value) FILTER (WHERE pos = 1) AS stored_value,
+       max(settlement_value) FILTER (WHERE pos = versions) AS last_value,
+       max(versions) AS versions,
+       count(DISTINCT settlement_value) + max(CASE WHEN settlement_value IS NULL THEN 1 ELSE 0 END)
+         AS distinct_values
+FROM v
+GROUP BY settlement_date, market, instrument
+HAVING count(DISTINCT settlement_value) + max(CASE WHEN settlement_value IS NULL THEN 1 ELSE 0 END) >= 2
+"""
+
+LATE_SETTLEMENT_FILES_SQL = f"""
+WITH r AS ({RANKED_SETTLEMENTS_SQL})
+SELECT export_file, min(settlement_date) AS settlement_date, min(landed_at) AS landed_at,
+       date_diff('day', min(settlement_date), CAST(min(landed_at) AS DATE)) AS days_late,
+       count(*) FILTER (WHERE is_first) AS inserted_rows
+FROM r GROUP BY export_file
+HAVING date_diff('day', min(settlement_date), CAST(min(landed_at) AS DATE)) > 1
+"""
+
+LOADED_SETTLEMENT_DATES_SQL = f"""
+SELECT settlement_date, count(*) AS stored_rows, count(DISTINCT market) AS markets
+FROM ({STORED_SETTLEMENTS_SQL}) s GROUP BY settlement_date
+"""
+
+SETTLEMENT_HIGH_WATER_SQL = f"""
+SELECT max(settlement_date) AS high_water, count(*) AS stored_rows FROM ({STORED_SETTLEMENTS_SQL}) s
+"""
+
+SETTLEMENT_BATCH_MERGE_SQL = f"""
+WITH r AS (SELECT * FROM ({RANKED_SETTLEMENTS_SQL}) x WHERE is_first)
+SELECT settlement_date, market, instrument, settlement_value, instrument_start, instrument_end
+FROM r WHERE landed_at >= TIMESTAMP '2020-07-01 00:00:00'
+"""

@@ -128,3 +128,70 @@ def trailing_trades(trades: DataFrame, as_of: dt.date, months: int = TRAILING_MO
     traded = F.to_date("traded_at")
     start = F.add_months(F.lit(as_of), -months)
     return trades.filter(traded.between(start, F.lit(as_of)))
+
+
+# Reference SQL (DuckDB) over the received tables, stating what the
+# functions above return; written with windows rather than grouped structs.
+
+RANKED_TRADES_SQL = """
+SELECT *, row_number() OVER (PARTITION BY ref_no ORDER BY downloaded_at, export_file, row_no) AS pos,
+       count(*) OVER (PARTITION BY ref_no) AS copies
+FROM trade_exports WHERE ref_no IS NOT NULL
+"""
+
+STORED_TRADES_SQL = f"""
+SELECT ref_no, market, location, pipeline, price_index, instrument, start_date, end_date, volume,
+       trade_uom, price, traded_at, trade_type, settlement, invoice_uom, direct_drive
+FROM ({RANKED_TRADES_SQL}) r WHERE pos = 1
+"""
+
+TRADE_LOAD_AUDIT_SQL = """
+SELECT 'inserted' AS status, count(DISTINCT ref_no) AS rows FROM trade_exports
+UNION ALL SELECT 'duplicate', count(ref_no) - count(DISTINCT ref_no) FROM trade_exports
+UNION ALL SELECT 'invalid', count(*) - count(ref_no) FROM trade_exports
+"""
+
+TRADE_EXPORT_STATUS_SQL = f"""
+WITH firsts AS (SELECT export_file, count(*) AS inserted_rows FROM ({RANKED_TRADES_SQL}) r
+                WHERE pos = 1 GROUP BY export_file)
+SELECT e.export_file, min(downloaded_at) AS downloaded_at, count(*) AS rows,
+       count(*) - count(ref_no) AS footer_rows,
+       coalesce(any_value(f.inserted_rows), 0) AS inserted_rows,
+       count(ref_no) - coalesce(any_value(f.inserted_rows), 0) AS repeated_rows
+FROM trade_exports e LEFT JOIN firsts f USING (export_file)
+GROUP BY e.export_file
+"""
+
+TRADE_ARRIVAL_LAG_SQL = f"""
+SELECT date_diff('day', CAST(traded_at AS DATE), CAST(downloaded_at AS DATE)) AS lag_days,
+       count(*) AS trades
+FROM ({RANKED_TRADES_SQL}) r WHERE pos = 1 AND traded_at IS NOT NULL GROUP BY 1
+"""
+
+TRADE_CORRECTIONS_SQL = f"""
+WITH r AS ({RANKED_TRADES_SQL})
+SELECT ref_no, max(copies) AS copies,
+       count(DISTINCT (market, location, pipeline, price_index, instrument, start_date, end_date,
+                       volume, trade_uom, price, traded_at, trade_type, settlement, invoice_uom,
+                       direct_drive)) AS variants,
+       max(export_file) FILTER (WHERE pos = 1) AS first_export,
+       max(export_file) FILTER (WHERE pos = copies) AS last_export,
+       max(volume) FILTER (WHERE pos = 1) AS first_volume,
+       max(volume) FILTER (WHERE pos = copies) AS last_volume,
+       max(price) FILTER (WHERE pos = 1) AS first_price,
+       max(price) FILTER (WHERE pos = copies) AS last_price
+FROM r GROUP BY ref_no
+HAVING count(DISTINCT (market, location, pipeline, price_index, instrument, start_date, end_date,
+                       volume, trade_uom, price, traded_at, trade_type, settlement, invoice_uom,
+                       direct_drive)) >= 2
+"""
+
+TRADE_BATCH_MERGE_SQL = f"""
+SELECT * EXCLUDE (pos, copies, export_file, downloaded_at, row_no)
+FROM ({RANKED_TRADES_SQL}) r WHERE pos = 1 AND downloaded_at >= TIMESTAMP '2020-07-01 00:00:00'
+"""
+
+TRAILING_TRADES_SQL = f"""
+SELECT * FROM ({STORED_TRADES_SQL}) t
+WHERE CAST(traded_at AS DATE) BETWEEN DATE '2020-12-31' - INTERVAL 3 MONTH AND DATE '2020-12-31'
+"""

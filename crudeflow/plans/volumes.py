@@ -25,6 +25,7 @@ from crudeflow.functions import (
     volume_reject_reason,
 )
 from crudeflow.functions.volumes import BARRELS_PER_CUBIC_METRE
+from crudeflow.plans.trades import STORED_TRADES_SQL, TRAILING_TRADES_SQL
 
 ALL_MARKETS = "All Markets"
 RATE_UNITS = "bbls per day"
@@ -230,3 +231,130 @@ def typed_bid_window_index(index: DataFrame) -> DataFrame:
         iso_date("window_end").alias("window_end"),
         iso_date("as_of_date").alias("as_of_date"),
     )
+
+
+# Reference SQL (DuckDB) over the received tables, stating what the
+# functions above return; rates per trade, months listed per trade.
+
+def _rated_trades_sql(inclusive: bool = False, trades_sql: str = STORED_TRADES_SQL) -> str:
+    extra = " + 1" if inclusive else ""
+    return f"""
+SELECT *,
+       CASE WHEN reject_reason IS NULL THEN
+         CASE trade_uom WHEN 'BBLS' THEN CAST(volume AS DOUBLE) / days
+                        WHEN 'M3' THEN CAST(volume AS DOUBLE) * 6.2898 / days
+                        WHEN 'CONTRACT' THEN CAST(volume AS DOUBLE) * 1000 / days
+                        WHEN 'BBLS_PER_DAY' THEN CAST(volume AS DOUBLE) END END AS bbl_per_day
+FROM (
+  SELECT *,
+         CASE WHEN volume IS NULL OR start_date IS NULL OR end_date IS NULL OR trade_uom IS NULL
+                THEN 'missing_value'
+              WHEN trade_uom NOT IN ('BBLS', 'M3', 'CONTRACT', 'BBLS_PER_DAY') THEN 'unknown_unit'
+              WHEN days = 0 AND trade_uom <> 'BBLS_PER_DAY' THEN 'zero_days' END AS reject_reason
+  FROM (SELECT *, CAST(date_diff('day', start_date, end_date){extra} AS INTEGER) AS days
+        FROM ({trades_sql}) s) d) x
+"""
+
+
+def _months_sql(inclusive: bool = False) -> str:
+    if inclusive:
+        first, cond = "date_trunc('month', start_date)", "end_date >= start_date"
+    else:
+        first, cond = "date_trunc('month', start_date + INTERVAL 1 DAY)", "end_date > start_date"
+    return (f"CASE WHEN {cond} THEN generate_series(CAST({first} AS DATE), "
+            f"CAST(date_trunc('month', end_date) AS DATE), INTERVAL 1 MONTH) END")
+
+
+def _monthly_report_sql(rated: str, by_market: bool, inclusive: bool = False) -> str:
+    market = "market" if by_market else "'All Markets'"
+    market_filter = " AND market IS NOT NULL" if by_market else ""
+    return f"""
+WITH m AS (
+  SELECT {market} AS market, bbl_per_day, unnest({_months_sql(inclusive)}) AS delivery_month
+  FROM ({rated}) r WHERE bbl_per_day IS NOT NULL AND instrument IS NOT NULL{market_filter})
+SELECT printf('(%d, %d)', month(delivery_month), year(delivery_month)) AS contract_period,
+       CAST(month(delivery_month) AS INTEGER) AS month, CAST(year(delivery_month) AS INTEGER) AS year,
+       market, 'bbls per day' AS units, sum(bbl_per_day) AS volume
+FROM m GROUP BY delivery_month, market
+"""
+
+
+BARRELS_PER_DAY_SQL = f"""
+SELECT ref_no, market, trade_uom, volume, start_date, end_date, days, bbl_per_day, reject_reason
+FROM ({_rated_trades_sql()}) r
+"""
+
+VOLUME_REJECTS_SQL = f"""
+SELECT ref_no, market, trade_uom, volume, days, reject_reason
+FROM ({_rated_trades_sql()}) r WHERE reject_reason IS NOT NULL
+"""
+
+CONTRACT_VOLUMES_SQL = f"""
+SELECT instrument, start_date, end_date, sum(bbl_per_day) AS bbl_per_day, count(*) AS trades
+FROM ({_rated_trades_sql()}) r WHERE bbl_per_day IS NOT NULL AND instrument IS NOT NULL
+GROUP BY instrument, start_date, end_date
+"""
+
+CONTRACT_VOLUMES_BY_MARKET_SQL = f"""
+SELECT market, instrument, start_date, end_date, sum(bbl_per_day) AS bbl_per_day, count(*) AS trades
+FROM ({_rated_trades_sql()}) r
+WHERE bbl_per_day IS NOT NULL AND instrument IS NOT NULL AND market IS NOT NULL
+GROUP BY market, instrument, start_date, end_date
+"""
+
+CONTRACT_DELIVERY_MONTHS_SQL = f"""
+SELECT ref_no,
+       CASE WHEN end_date > start_date THEN
+         list_transform(generate_series(CAST(date_trunc('month', start_date + INTERVAL 1 DAY) AS DATE),
+                                        CAST(date_trunc('month', end_date) AS DATE), INTERVAL 1 MONTH),
+                        lambda x: CAST(x AS DATE))
+       ELSE CAST([] AS DATE[]) END AS delivery_months
+FROM ({_rated_trades_sql()}) r WHERE start_date IS NOT NULL AND end_date IS NOT NULL
+"""
+
+MONTHLY_VOLUMES_BY_MARKET_SQL = _monthly_report_sql(_rated_trades_sql(), by_market=True)
+MONTHLY_VOLUMES_ALL_MARKETS_SQL = _monthly_report_sql(_rated_trades_sql(), by_market=False)
+MONTHLY_VOLUMES_INCLUSIVE_DAYS_SQL = _monthly_report_sql(
+    _rated_trades_sql(inclusive=True), by_market=True, inclusive=True
+)
+TRAILING_MONTHLY_VOLUMES_SQL = _monthly_report_sql(
+    _rated_trades_sql(trades_sql=TRAILING_TRADES_SQL), by_market=True
+)
+
+VOLUME_TOTALS_CHECK_SQL = f"""
+WITH m AS (
+  SELECT market, bbl_per_day, unnest({_months_sql()}) AS delivery_month
+  FROM ({_rated_trades_sql()}) r WHERE bbl_per_day IS NOT NULL AND instrument IS NOT NULL)
+SELECT CAST(delivery_month AS DATE) AS delivery_month, sum(bbl_per_day) AS total_volume,
+       coalesce(sum(bbl_per_day) FILTER (WHERE market IS NOT NULL), 0) AS market_volume,
+       coalesce(sum(bbl_per_day) FILTER (WHERE market IS NULL), 0) AS unassigned_volume
+FROM m GROUP BY delivery_month
+"""
+
+LIQUIDITY_BY_TENOR_SQL = f"""
+SELECT CAST((year(start_date) * 12 + month(start_date)) - (year(traded_at) * 12 + month(traded_at))
+            AS INTEGER) AS months_ahead,
+       count(*) AS trades, sum(bbl_per_day) AS bbl_per_day, sum(bbl_per_day * days) AS barrels
+FROM ({_rated_trades_sql()}) r WHERE bbl_per_day IS NOT NULL AND traded_at IS NOT NULL
+GROUP BY 1
+"""
+
+TYPED_BID_WINDOW_INDEX_SQL = r"""
+SELECT market,
+       CASE WHEN regexp_full_match(trades, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+            THEN CAST(TRY_CAST(trades AS DECIMAL(38,10)) AS BIGINT) END AS trades,
+       CASE WHEN regexp_full_match(bbl_per_day, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+            THEN TRY_CAST(bbl_per_day AS DOUBLE) END AS bbl_per_day,
+       CASE WHEN regexp_full_match(m3, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+            THEN TRY_CAST(m3 AS DOUBLE) END AS m3,
+       CASE WHEN regexp_full_match(avg_price, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+            THEN TRY_CAST(avg_price AS DOUBLE) END AS avg_price,
+       bid_window,
+       CASE WHEN regexp_full_match(window_start, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN CAST(try_strptime(window_start, '%Y-%m-%d') AS DATE) END AS window_start,
+       CASE WHEN regexp_full_match(window_end, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN CAST(try_strptime(window_end, '%Y-%m-%d') AS DATE) END AS window_end,
+       CASE WHEN regexp_full_match(as_of_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN CAST(try_strptime(as_of_date, '%Y-%m-%d') AS DATE) END AS as_of_date
+FROM bid_window_index
+"""
