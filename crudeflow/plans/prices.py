@@ -93,8 +93,8 @@ def spot_incremental(spot: DataFrame, landed: DataFrame) -> DataFrame:
     """
     with_day = spot.join(landed, SETTLEMENT_KEY)
     per_day = with_day.groupBy("landed_on").agg(F.max("settlement_date").alias("_latest"))
-    # One row per landing day (a few hundred a year): ordering them in one
-    # partition is bounded.
+    # One row per landing day (at most 366 a year): ordering them in one
+    # partition, and broadcasting the marks, is bounded by the calendar.
     earlier = Window.orderBy("landed_on").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_day.select("landed_on", F.max("_latest").over(earlier).alias("_mark"))
     kept = with_day.join(F.broadcast(marks), "landed_on").filter(
@@ -159,13 +159,15 @@ def prices_with_benchmarks(implied: DataFrame, benchmarks: DataFrame) -> DataFra
     """Implied prices next to the same day's WTI and Brent spot quotes.
 
     Days lacking either drop out; repeated quotes give repeated rows.  The
-    benchmark legs hold a few quotes per day, so they are broadcast.
+    benchmark legs are daily public series and normally small; whether they
+    are broadcast is left to Spark's size threshold (and adaptive execution),
+    since repeated quotes give them no hard bound.
     """
     wti = _series(benchmarks, "WTI", "wti_spot")
     brent = _series(benchmarks, "Brent", "brent_spot")
     return (
-        implied.join(F.broadcast(wti), "settlement_date")
-        .join(F.broadcast(brent), "settlement_date")
+        implied.join(wti, "settlement_date")
+        .join(brent, "settlement_date")
         .select(*IMPLIED_COLUMNS, "wti_spot", "brent_spot")
     )
 
@@ -223,7 +225,7 @@ def benchmark_missing_days(implied: DataFrame, benchmarks: DataFrame) -> DataFra
         F.max((F.col("series") == "WTI").cast("int")).alias("_wti"),
         F.max((F.col("series") == "Brent").cast("int")).alias("_brent"),
     )
-    joined = per_day.join(F.broadcast(quoted), "settlement_date", "left")
+    joined = per_day.join(quoted, "settlement_date", "left")
     missing_wti = F.coalesce(F.col("_wti"), F.lit(0)) == 0
     missing_brent = F.coalesce(F.col("_brent"), F.lit(0)) == 0
     return joined.filter(missing_wti | missing_brent).select(

@@ -46,3 +46,22 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# Settings the jobs are designed for on a large cluster: adaptive execution
+# re-plans joins from runtime sizes, coalesces small shuffle partitions and
+# splits skewed ones; the advisory size keeps shuffle partitions near 256 MB.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
+
+def apply_recommended_conf(spark: SparkSession) -> None:
+    """Apply :data:`RECOMMENDED_CONF` to the session's SQL settings."""
+    for key, value in RECOMMENDED_CONF.items():
+        spark.conf.set(key, value)
