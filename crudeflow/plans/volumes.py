@@ -358,3 +358,21 @@ SELECT market,
             THEN CAST(try_strptime(as_of_date, '%Y-%m-%d') AS DATE) END AS as_of_date
 FROM bid_window_index
 """
+
+
+def _steep_discount_exposure_sql() -> str:
+    from crudeflow.plans.prices import MARKET_MONTH_DIFFERENTIALS_SQL
+
+    return f"""
+WITH v AS (SELECT make_date(year, month, 1) AS delivery_month, market, volume
+           FROM ({MONTHLY_VOLUMES_BY_MARKET_SQL}) m),
+     d AS ({MARKET_MONTH_DIFFERENTIALS_SQL})
+SELECT v.delivery_month, sum(v.volume) AS total_volume,
+       coalesce(sum(v.volume) FILTER (WHERE d.mean_differential < -15.0), 0) AS exposed_volume,
+       count(*) FILTER (WHERE d.mean_differential < -15.0) AS exposed_markets
+FROM v LEFT JOIN d ON d.market = v.market AND d.delivery_month = v.delivery_month
+GROUP BY v.delivery_month
+"""
+
+
+STEEP_DISCOUNT_EXPOSURE_SQL = _steep_discount_exposure_sql()
