@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crudeflow.operators.store import read_table
+from crudeflow.operators.store import read_batch, read_table
 from crudeflow.plans import calendars, prices, requests, settlements, trades, volumes
 from crudeflow.schemas import CALENDAR, HOLIDAYS, SETTLEMENTS, SPOT, TRADES
 from crudeflow.session import new_workspace
@@ -253,9 +253,7 @@ def spot_backfill_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     gaps = prices.spot_backfill_gaps(_spot(spark, tables_dir), stored)
     audit, batch = prices.repair_spot(gaps, f"{path}-repaired")
     log.info("spot repair: %s", audit)
-    return spark.read.parquet(f"{path}-repaired").filter(F.col("load_batch") == batch).select(
-        *SPOT.fieldNames()
-    )
+    return read_batch(spark, f"{path}-repaired", batch, SPOT)
 
 
 def implied_prices(spark: SparkSession, tables_dir: str) -> DataFrame:

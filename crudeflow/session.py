@@ -1,15 +1,16 @@
-"""Where jobs keep what they store, and how they cut lineage.
+"""Where jobs keep what they store.
 
 Stored tables, reports and stream checkpoints live under the shared folder the
 cluster names in ``spark.checkpoint.dir``.  The setting is read from the
 session; it is never replaced here, so a cluster's shared folder always wins.
+Jobs cut lineage by writing what they store there and reading it back.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -25,29 +26,11 @@ def shared_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point RDD checkpoints at the shared folder when the context has none."""
-    base = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{base}/rdd")
-    return base
-
-
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/crudeflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back.
-
-    Cuts the lineage so later actions neither recompute the plan nor depend
-    on executors that may since have been lost.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 # Settings the jobs are designed for on a large cluster: adaptive execution
 # re-plans joins from runtime sizes, coalesces small shuffle partitions and
 # splits skewed ones; the advisory size keeps shuffle partitions near 256 MB.
