@@ -9,6 +9,7 @@ from crudeflow.functions.calendar import (
 )
 from crudeflow.functions.instruments import classify_instrument, is_monthly
 from crudeflow.functions.parsing import (
+    cast_date_columns,
     iso_date,
     plain_decimal,
     plain_double,
@@ -24,6 +25,7 @@ from crudeflow.functions.volumes import (
 )
 
 __all__ = [
+    "cast_date_columns",
     "barrels_per_day",
     "classify_instrument",
     "contract_period",

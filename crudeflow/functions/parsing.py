@@ -67,3 +67,19 @@ def strict(parsed: Column, raw: ColumnOrName, what: str) -> Column:
         parsed.isNull() & raw.isNotNull(),
         F.raise_error(F.concat(F.lit(f"unparsable {what}: '"), raw, F.lit("'"))),
     ).otherwise(parsed)
+
+
+def cast_date_columns(df, containing: str | None = None, exclude=(), fmt: str = "yyyy-MM-dd"):
+    """Cast columns chosen by name to dates, failing on text that does not parse.
+
+    With ``containing``, the columns whose name contains it; otherwise every
+    column not in ``exclude``.  Columns already typed as dates are kept.
+    """
+    chosen = [
+        f.name for f in df.schema.fields
+        if f.name not in exclude and (containing is None or containing in f.name)
+        and f.dataType.simpleString() != "date"
+    ]
+    return df.withColumns(
+        {c: strict(F.try_to_date(F.col(c).cast("string"), fmt), F.col(c), c) for c in chosen}
+    )

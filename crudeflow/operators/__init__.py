@@ -6,6 +6,8 @@ from crudeflow.operators.spine import date_spine, missing_dates
 from crudeflow.operators.store import (
     LoadAudit,
     append_after_high_water,
+    create_table,
+    create_tables,
     high_water_mark,
     insert_new_rows,
     read_batch,
@@ -17,6 +19,8 @@ __all__ = [
     "LoadAudit",
     "append_after_high_water",
     "assign_prompt_month",
+    "create_table",
+    "create_tables",
     "date_spine",
     "first_rows",
     "high_water_mark",

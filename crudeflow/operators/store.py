@@ -60,6 +60,19 @@ def create_table(spark: SparkSession, path: str, schema: StructType) -> None:
         spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/{LOAD_BATCH}=0")
 
 
+def create_tables(spark: SparkSession, root: str) -> dict[str, str]:
+    """Create the five typed tables under ``root`` when absent; returns their paths."""
+    from crudeflow.schemas import CALENDAR, HOLIDAYS, SETTLEMENTS, SPOT, TRADES
+
+    tables = {"settlements": SETTLEMENTS, "trades": TRADES, "spot": SPOT,
+              "calendar": CALENDAR, "holidays": HOLIDAYS}
+    paths = {}
+    for name, schema in tables.items():
+        paths[name] = f"{root.rstrip('/')}/{name}"
+        create_table(spark, paths[name], schema)
+    return paths
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` in full with ``df`` and return it as stored."""
     df.write.mode("overwrite").parquet(path)

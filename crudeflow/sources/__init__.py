@@ -4,6 +4,7 @@ from crudeflow.sources.exports import (
     read_export_lines,
     read_settlement_files,
     read_trade_files,
+    union_batches,
 )
 from crudeflow.sources.sheets import read_bid_weeks, read_calendar_sheet, read_holiday_sheet
 from crudeflow.sources.tables import read_source
@@ -16,4 +17,5 @@ __all__ = [
     "read_settlement_files",
     "read_source",
     "read_trade_files",
+    "union_batches",
 ]
