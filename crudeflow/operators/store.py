@@ -105,7 +105,8 @@ def append_after_high_water(df: DataFrame, path: str, col: str) -> int:
 
 def insert_new_rows(batch: DataFrame, path: str, keys: Sequence[str], order: Sequence[str],
                     valid: Column, columns: Sequence[str], schema: StructType,
-                    batch_id: int | None = None) -> tuple[LoadAudit, int]:
+                    batch_id: int | None = None,
+                    prune_on: str | None = None) -> tuple[LoadAudit, int]:
     """Insert into the table at ``path`` the batch rows whose key is not stored.
 
     Only rows where ``valid`` holds are considered; within the batch the first
@@ -119,6 +120,13 @@ def insert_new_rows(batch: DataFrame, path: str, keys: Sequence[str], order: Seq
     instead of duplicating or losing them.  Counts come from observed metrics
     of the single write job, so the batch is scanned once.  Returns the audit
     and the batch id written.
+
+    ``prune_on`` names a key column along which loads arrive in narrow ranges
+    (a settlement date, an increasing trade id).  Only stored rows inside the
+    batch's range of it are compared, and each load is written sorted on it,
+    so Parquet min/max statistics skip the files and row groups of other
+    ranges: a daily load reads the stored keys of its own days, not the whole
+    table.
     """
     spark = batch.sparkSession
     create_table(spark, path, schema)
@@ -135,10 +143,15 @@ def insert_new_rows(batch: DataFrame, path: str, keys: Sequence[str], order: Seq
         F.coalesce(F.sum(F.when(valid, 1).otherwise(0)), F.lit(0)).alias("valid"),
     )
     candidates = first_rows(observed.filter(valid), keys, order, columns).select(*columns)
+    if prune_on is not None:
+        bounds = batch.filter(valid).agg(F.min(prune_on).alias("lo"), F.max(prune_on).alias("hi")).first()
+        others = others.filter(F.col(prune_on).between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
     if not others.isEmpty():
         candidates = candidates.join(others.select(*keys), list(keys), "left_anti")
     counted_out = Observation("inserted_rows")
     new_rows = candidates.observe(counted_out, F.count(F.lit(1)).alias("rows"))
+    if prune_on is not None:
+        new_rows = new_rows.sortWithinPartitions(prune_on)
     new_rows.write.mode("overwrite").parquet(f"{path}/{LOAD_BATCH}={batch_id}")
     rows = int(counted_in.get["rows"])
     valid_rows = int(counted_in.get["valid"])

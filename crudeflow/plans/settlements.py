@@ -80,7 +80,8 @@ def load_settlement_exports(exports: DataFrame, table_path: str,
     """
     typed = exports.select(*SETTLEMENT_LOAD_ORDER, *typed_settlement_columns())
     return insert_new_rows(typed, table_path, SETTLEMENT_KEY, SETTLEMENT_LOAD_ORDER,
-                           settlement_is_valid(), SETTLEMENT_COLUMNS, SETTLEMENTS, batch_id)
+                           settlement_is_valid(), SETTLEMENT_COLUMNS, SETTLEMENTS, batch_id,
+                           prune_on="settlement_date")
 
 
 def merge_settlement_batch(exports: DataFrame, table_path: str,

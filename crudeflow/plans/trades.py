@@ -41,7 +41,7 @@ def load_trade_exports(exports: DataFrame, table_path: str,
                        batch_id: int | None = None) -> tuple[LoadAudit, int]:
     """Load export lines into the stored trades table, inserting unseen trades."""
     return insert_new_rows(exports, table_path, TRADE_KEY, TRADE_LOAD_ORDER, trade_is_valid(),
-                           TRADE_COLUMNS, TRADES, batch_id)
+                           TRADE_COLUMNS, TRADES, batch_id, prune_on="ref_no")
 
 
 def merge_trade_batch(exports: DataFrame, table_path: str,
