@@ -95,12 +95,16 @@ def append_after_high_water(df: DataFrame, path: str, col: str) -> int:
     """
     mark = high_water_mark(df.sparkSession, path, col)
     newer = df if mark is None else df.filter(F.col(col) > F.lit(mark))
-    counted = Observation("appended")
-    newer = newer.observe(counted, F.count(F.lit(1)).alias("rows"))
-    if newer.isEmpty():
-        return 0
-    newer.write.mode("overwrite" if mark is None else "append").parquet(path)
-    return int(counted.get["rows"])
+    # Kept across the count and the write so the plan runs once; lost blocks
+    # are recomputed from the lineage.
+    newer.persist()
+    try:
+        rows = newer.count()
+        if rows:
+            newer.write.mode("overwrite" if mark is None else "append").parquet(path)
+    finally:
+        newer.unpersist()
+    return rows
 
 
 def insert_new_rows(batch: DataFrame, path: str, keys: Sequence[str], order: Sequence[str],
@@ -143,10 +147,12 @@ def insert_new_rows(batch: DataFrame, path: str, keys: Sequence[str], order: Seq
         F.coalesce(F.sum(F.when(valid, 1).otherwise(0)), F.lit(0)).alias("valid"),
     )
     candidates = first_rows(observed.filter(valid), keys, order, columns).select(*columns)
-    if prune_on is not None:
-        bounds = batch.filter(valid).agg(F.min(prune_on).alias("lo"), F.max(prune_on).alias("hi")).first()
-        others = others.filter(F.col(prune_on).between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
     if not others.isEmpty():
+        if prune_on is not None:
+            bounds = batch.filter(valid).agg(
+                F.min(prune_on).alias("lo"), F.max(prune_on).alias("hi")
+            ).first()
+            others = others.filter(F.col(prune_on).between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
         candidates = candidates.join(others.select(*keys), list(keys), "left_anti")
     counted_out = Observation("inserted_rows")
     new_rows = candidates.observe(counted_out, F.count(F.lit(1)).alias("rows"))
