@@ -184,6 +184,10 @@ def loaded_settlement_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return settlements.loaded_settlement_dates(_settlements(spark, tables_dir))
 
 
+def settlement_market_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return settlements.settlement_market_gaps(_settlements(spark, tables_dir))
+
+
 def settlement_high_water(spark: SparkSession, tables_dir: str) -> DataFrame:
     return settlements.settlement_high_water(_settlements(spark, tables_dir))
 

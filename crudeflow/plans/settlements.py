@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crudeflow.functions import iso_date, plain_decimal
@@ -246,6 +246,33 @@ def settlement_high_water(settlements: DataFrame | None) -> DataFrame | None:
     )
 
 
+def settlement_market_gaps(settlements: DataFrame) -> DataFrame:
+    """Runs of loaded days on which a market that settled before and after has
+    no stored row: the market's settlement dates around the run and the number
+    of loaded days (days with any stored row) it missed.
+
+    Loaded days are numbered once (one row per day, bounded by the calendar);
+    each market's distinct dates, also at most one per day, are then compared
+    with the next one, so no market-by-day grid is built.
+    """
+    days = settlements.select("settlement_date").distinct()
+    numbered = days.select(
+        "settlement_date",
+        F.row_number().over(Window.orderBy("settlement_date")).alias("_day_no"),
+    )
+    market_days = settlements.select("market", "settlement_date").distinct().join(
+        F.broadcast(numbered), "settlement_date"
+    )
+    by_market = Window.partitionBy("market").orderBy("settlement_date")
+    paired = market_days.select(
+        "market",
+        F.col("settlement_date").alias("last_settled"),
+        F.lead("settlement_date").over(by_market).alias("next_settled"),
+        (F.lead("_day_no").over(by_market) - F.col("_day_no") - 1).cast("int").alias("missing_days"),
+    )
+    return paired.filter(F.col("missing_days") > 0)
+
+
 # Reference SQL (DuckDB) over the received tables, stating what the
 # functions above return; written with windows rather than grouped structs.
 
@@ -370,3 +397,16 @@ WITH r AS (SELECT * FROM ({RANKED_SETTLEMENTS_SQL}) x WHERE is_first)
 SELECT settlement_date, market, instrument, settlement_value, instrument_start, instrument_end
 FROM r WHERE landed_at >= TIMESTAMP '2020-07-01 00:00:00'
 """
+
+SETTLEMENT_MARKET_GAPS_SQL = f"""
+WITH s AS ({STORED_SETTLEMENTS_SQL}),
+     d AS (SELECT settlement_date, row_number() OVER (ORDER BY settlement_date) AS day_no
+           FROM (SELECT DISTINCT settlement_date FROM s) x),
+     m AS (SELECT DISTINCT market, settlement_date FROM s),
+     p AS (SELECT m.market, m.settlement_date AS last_settled,
+                  lead(m.settlement_date) OVER w AS next_settled,
+                  CAST(lead(d.day_no) OVER w - d.day_no - 1 AS INTEGER) AS missing_days
+           FROM m JOIN d USING (settlement_date)
+           WINDOW w AS (PARTITION BY m.market ORDER BY m.settlement_date))
+SELECT * FROM p WHERE missing_days > 0
+"""
