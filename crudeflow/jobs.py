@@ -260,6 +260,10 @@ def spot_backfill_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_batch(spark, f"{path}-repaired", batch, SPOT)
 
 
+def spot_roll_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prices.spot_roll_report(_spot(spark, tables_dir))
+
+
 def implied_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Implied outright prices, also exposed as the ``implied_prices`` view."""
     implied = _implied(spark, tables_dir)

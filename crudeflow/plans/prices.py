@@ -238,6 +238,38 @@ def read_spot(spark: SparkSession, path: str) -> DataFrame | None:
     return read_table(spark, path, SPOT)
 
 
+def spot_roll_report(spot: DataFrame) -> DataFrame:
+    """Each market's roll from one prompt delivery month to the next: the last
+    spot date and value of the old month, the first of the new one, and the
+    change across the roll.
+
+    Per market and delivery month the first and last spot rows are picked by
+    date (instrument label breaking ties) with a grouped min/max; the months of
+    one market, at most one row each, are then paired with the previous month.
+    """
+    per_month = spot.groupBy("market", F.col("instrument_start").alias("delivery_month")).agg(
+        F.min(F.struct("settlement_date", "instrument", "settlement_value")).alias("first"),
+        F.max(F.struct("settlement_date", "instrument", "settlement_value")).alias("last"),
+    )
+    by_market = Window.partitionBy("market").orderBy("delivery_month")
+    paired = per_month.select(
+        "market",
+        F.lag("delivery_month").over(by_market).alias("from_month"),
+        F.col("delivery_month").alias("to_month"),
+        F.lag("last").over(by_market).alias("previous"),
+        "first",
+    ).filter(F.col("from_month") == F.add_months("to_month", -1))
+    return paired.select(
+        "market", "from_month", "to_month",
+        F.col("previous.settlement_date").alias("last_date"),
+        F.col("previous.settlement_value").alias("last_value"),
+        F.col("first.settlement_date").alias("first_date"),
+        F.col("first.settlement_value").alias("first_value"),
+        (F.col("first.settlement_value") - F.col("previous.settlement_value")).cast("decimal(19,6)")
+        .alias("roll_change"),
+    )
+
+
 # Reference SQL (DuckDB) over the received tables, stating what the
 # functions above return; the prompt lookup is an ASOF join.
 
@@ -313,6 +345,26 @@ WHERE (settlement_date, market, instrument) NOT IN
       (SELECT (settlement_date, market, instrument) FROM ({incremental}) i)
 """,
         "market_month_differentials": differentials,
+        "spot_roll_report": f"""
+WITH m AS (
+  SELECT market, instrument_start AS delivery_month,
+         min(settlement_date) AS first_date, max(settlement_date) AS last_date
+  FROM ({spot}) s GROUP BY market, instrument_start),
+f AS (SELECT DISTINCT ON (market, instrument_start) market, instrument_start, settlement_value
+      FROM ({spot}) s ORDER BY market, instrument_start, settlement_date, instrument),
+l AS (SELECT DISTINCT ON (market, instrument_start) market, instrument_start, settlement_value
+      FROM ({spot}) s ORDER BY market, instrument_start, settlement_date DESC, instrument DESC),
+j AS (SELECT m.*, f.settlement_value AS first_value, l.settlement_value AS last_value
+      FROM m JOIN f ON f.market = m.market AND f.instrument_start = m.delivery_month
+             JOIN l ON l.market = m.market AND l.instrument_start = m.delivery_month),
+p AS (SELECT market, lag(delivery_month) OVER w AS from_month, delivery_month AS to_month,
+             lag(last_date) OVER w AS last_date, lag(last_value) OVER w AS last_value,
+             first_date, first_value
+      FROM j WINDOW w AS (PARTITION BY market ORDER BY delivery_month))
+SELECT market, from_month, to_month, last_date, last_value, first_date, first_value,
+       CAST(first_value - last_value AS DECIMAL(19,6)) AS roll_change
+FROM p WHERE from_month = CAST(to_month - INTERVAL 1 MONTH AS DATE)
+""",
         "discount_to_benchmarks": f"""
 SELECT settlement_date, market, instrument, CAST(implied_price AS DOUBLE) AS implied_price,
        wti_spot, brent_spot, CAST(implied_price AS DOUBLE) - wti_spot AS discount_to_wti,
@@ -358,6 +410,7 @@ PRICES_WITH_BENCHMARKS_REFERENCE_SQL = _PRICE_SQL["prices_with_benchmarks"]
 SPOT_INCREMENTAL_SQL = _PRICE_SQL["spot_incremental"]
 SPOT_BACKFILL_GAPS_SQL = _PRICE_SQL["spot_backfill_gaps"]
 MARKET_MONTH_DIFFERENTIALS_SQL = _PRICE_SQL["market_month_differentials"]
+SPOT_ROLL_REPORT_SQL = _PRICE_SQL["spot_roll_report"]
 DISCOUNT_TO_BENCHMARKS_SQL = _PRICE_SQL["discount_to_benchmarks"]
 BENCHMARK_MISSING_DAYS_SQL = _PRICE_SQL["benchmark_missing_days"]
 INSTRUMENT_TYPES_SQL = _PRICE_SQL["instrument_types"]
