@@ -1,8 +1,8 @@
 """Run one job from the command line and store its result as Parquet.
 
-    spark-submit -m crudeflow JOB TABLES_DIR OUTPUT [--recommended-conf]
+    spark-submit --py-files crudeflow.zip crudeflow/__main__.py JOB TABLES_DIR OUTPUT
 
-or ``python -m crudeflow ...`` with PySpark installed.  ``JOB`` is a function
+or ``python -m crudeflow JOB TABLES_DIR OUTPUT [--recommended-conf]``.  ``JOB`` is a function
 name in :mod:`crudeflow.jobs` (``--list`` prints them).
 """
 

@@ -179,7 +179,7 @@ def settlement_quarantine(exports: DataFrame) -> DataFrame:
     )
     raw = (
         F.when(~date_ok, F.col("settlement_date"))
-        .when(~key_ok, F.coalesce("product_code", "instrument"))
+        .when(~key_ok, F.lit(None).cast("string"))
         .when(~price_ok, F.col("settlement_price"))
         .when(~start_ok, F.col("instrument_start_date"))
         .when(~end_ok, F.col("instrument_end_date"))
@@ -350,7 +350,7 @@ SELECT export_file, line_no,
        CASE WHEN NOT date_ok THEN 'bad_date' WHEN NOT key_ok THEN 'missing_key'
             WHEN NOT price_ok THEN 'bad_price' ELSE 'bad_period' END AS reason,
        CASE WHEN NOT date_ok THEN settlement_date
-            WHEN NOT key_ok THEN coalesce(product_code, instrument)
+            WHEN NOT key_ok THEN NULL
             WHEN NOT price_ok THEN settlement_price
             WHEN NOT start_ok THEN instrument_start_date
             ELSE instrument_end_date END AS raw_value
