@@ -1,4 +1,5 @@
-"""Column expressions on small hand-built rows, odd ones included."""
+"""Column expressions on small hand-built rows, odd ones included; all values
+are made up for the tests."""
 
 import datetime as dt
 
@@ -32,6 +33,7 @@ def one_col(spark, values, expr, dtype="string"):
 
 
 def test_iso_date_is_strict(spark):
+    # made-up bad dates of the kinds exports carry
     got = one_col(spark, ["2020-02-29", "2020-02-30", "0000-00-00", "#VALUE!", "2020-2-3",
                           " 2020-01-01", None], iso_date)
     assert got == [D(2020, 2, 29), None, None, None, None, None, None]

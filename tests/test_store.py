@@ -18,7 +18,7 @@ def _lines():
         settlement_line("f1", ts("2020-02-03"), 3, "2020-02-03", "CS", "Mar-20", "0.25"),
         # a later republication with a changed price: ignored
         settlement_line("f2", ts("2020-02-04"), 2, "2020-02-03", "WCX", "Mar-20", "-11.0"),
-        # an error page line and a bad date: invalid
+        # a made-up error page line and bad date, as a failed download gives: invalid
         settlement_line("f3", ts("2020-02-04"), 2, "<html>", None, None, None, None, None),
         settlement_line("f3", ts("2020-02-04"), 3, "#VALUE!", "WCX", "Mar-20", "1"),
         # codes keep case and spaces
