@@ -227,16 +227,13 @@ def spot_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prices.store_spot(_spot(spark, tables_dir), path)
 
 
-def _landing_days(exports: DataFrame) -> DataFrame:
-    winners = settlements.settlement_winners(exports)
-    return winners.select(*settlements.SETTLEMENT_KEY, F.to_date("landed_at").alias("landed_on"))
-
-
 def _spot_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
-    exports = _settlement_exports(spark, tables_dir)
-    stored = settlements.stored_settlements(exports)
-    spot = prices.spot_prices(stored, _calendar(spark, tables_dir))
-    return prices.spot_incremental(spot, _landing_days(exports))
+    # One pass of the first-row dedup gives both the stored rows and the day
+    # each was landed.
+    winners = settlements.settlement_winners(_settlement_exports(spark, tables_dir))
+    stored = winners.withColumn("landed_on", F.to_date("landed_at"))
+    spot = prices.spot_prices(stored, _calendar(spark, tables_dir), carry=["landed_on"])
+    return prices.spot_incremental(spot)
 
 
 def spot_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ Brent spot series.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -58,12 +60,15 @@ def instrument_types(settlements: DataFrame) -> DataFrame:
     )
 
 
-def spot_prices(settlements: DataFrame, calendar: DataFrame) -> DataFrame:
+def spot_prices(settlements: DataFrame, calendar: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Monthly rows for the contract prompt on their date, with its bid week
-    and NOS date.  Fails when a date has no later NOS date."""
-    monthly = monthly_instruments(settlements).select(*SETTLEMENT_COLUMNS)
+    and NOS date.  Fails when a date has no later NOS date.  Columns named in
+    ``carry`` are kept after the spot columns."""
+    monthly = monthly_instruments(settlements).select(*SETTLEMENT_COLUMNS, *carry)
     prompt = assign_prompt_month(monthly, calendar, "settlement_date", on_missing="error")
-    return prompt.filter(F.col("instrument_start") == F.col("delivery_month")).select(*SPOT_COLUMNS)
+    return prompt.filter(F.col("instrument_start") == F.col("delivery_month")).select(
+        *SPOT_COLUMNS, *carry
+    )
 
 
 def store_spot(spot: DataFrame, path: str) -> DataFrame:
@@ -81,23 +86,23 @@ def append_spot(spot: DataFrame, path: str) -> int:
     return append_after_high_water(spot, path, "settlement_date")
 
 
-def spot_incremental(spot: DataFrame, landed: DataFrame) -> DataFrame:
+def spot_incremental(spot: DataFrame) -> DataFrame:
     """The spot table as the daily job leaves it after one run per landing day.
 
-    ``spot`` is the full rebuild and ``landed`` gives, per settlement key, the
-    landing date of its stored row (``landed_on``).  Run *r* appends the rows
-    stored by then that are later than every date already in spot, so a row
-    enters spot exactly when its date is later than every spot date stored on
-    earlier landing days.  That replays all runs in one pass: the latest date
-    per landing day, a running maximum over landing days, one filter.
+    ``spot`` is the full rebuild with ``landed_on``, the landing date of each
+    row's stored settlement (see :func:`spot_prices` ``carry``).  Run *r*
+    appends the rows stored by then that are later than every date already in
+    spot, so a row enters spot exactly when its date is later than every spot
+    date stored on earlier landing days.  That replays all runs in one pass:
+    the latest date per landing day, a running maximum over landing days, one
+    filter.
     """
-    with_day = spot.join(landed, SETTLEMENT_KEY)
-    per_day = with_day.groupBy("landed_on").agg(F.max("settlement_date").alias("_latest"))
+    per_day = spot.groupBy("landed_on").agg(F.max("settlement_date").alias("_latest"))
     # One row per landing day (at most 366 a year): ordering them in one
     # partition, and broadcasting the marks, is bounded by the calendar.
     earlier = Window.orderBy("landed_on").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_day.select("landed_on", F.max("_latest").over(earlier).alias("_mark"))
-    kept = with_day.join(F.broadcast(marks), "landed_on").filter(
+    kept = spot.join(F.broadcast(marks), "landed_on").filter(
         F.col("_mark").isNull() | (F.col("settlement_date") > F.col("_mark"))
     )
     return kept.select(*SPOT_COLUMNS)

@@ -9,7 +9,6 @@ from crudeflow.operators import read_table
 from crudeflow.plans.calendars import build_calendar
 from crudeflow.plans.prices import append_spot, spot_backfill_gaps, spot_incremental, spot_prices
 from crudeflow.plans.settlements import (
-    SETTLEMENT_KEY,
     load_settlement_exports,
     settlement_winners,
     stored_settlements,
@@ -55,10 +54,11 @@ def test_replay_equals_daily_runs(spark, scratch):
         append_spot(spot_prices(read_table(spark, table, None).drop("load_batch"), calendar), spot_path)
     daily = sorted(tuple(r) for r in read_table(spark, spot_path, SPOT).collect())
 
-    landed = settlement_winners(exports).select(*SETTLEMENT_KEY, F.to_date("landed_at").alias("landed_on"))
+    stored = settlement_winners(exports).withColumn("landed_on", F.to_date("landed_at"))
     full = spot_prices(stored_settlements(exports), calendar)
-    replay = sorted(tuple(r) for r in spot_incremental(full, landed).collect())
+    incremental = spot_incremental(spot_prices(stored, calendar, carry=["landed_on"]))
+    replay = sorted(tuple(r) for r in incremental.collect())
     assert replay == daily
-    gaps = spot_backfill_gaps(full, spot_incremental(full, landed)).collect()
+    gaps = spot_backfill_gaps(full, incremental).collect()
     assert [(r["settlement_date"], r["market"]) for r in gaps] == [(D(2020, 2, 13), "LSX")]
     assert (D(2020, 2, 20), "LSX") in {(r[0], r[1]) for r in replay}
