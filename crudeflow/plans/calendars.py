@@ -189,3 +189,18 @@ FROM d ASOF JOIN p ON d.settlement_date < p.nos_date
 
 
 PROMPT_MONTH_BY_DATE_SQL = _prompt_month_by_date_sql()
+
+
+def _roll_distance_sql(window_days: int = 45) -> str:
+    from crudeflow.plans.settlements import STORED_SETTLEMENTS_SQL
+
+    return f"""
+WITH d AS (SELECT DISTINCT settlement_date FROM ({STORED_SETTLEMENTS_SQL}) s),
+     c AS ({BUILD_CALENDAR_SQL})
+SELECT d.settlement_date, c.delivery_month, c.last_trade,
+       CAST(date_diff('day', d.settlement_date, c.last_trade) AS INTEGER) AS days_to_last_trade
+FROM d JOIN c ON abs(date_diff('day', d.settlement_date, c.last_trade)) <= {window_days}
+"""
+
+
+ROLL_DISTANCE_SQL = _roll_distance_sql()

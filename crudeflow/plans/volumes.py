@@ -376,3 +376,29 @@ GROUP BY v.delivery_month
 
 
 STEEP_DISCOUNT_EXPOSURE_SQL = _steep_discount_exposure_sql()
+
+
+def _bid_window_index_sql() -> str:
+    from crudeflow.plans.calendars import BUILD_CALENDAR_SQL
+
+    return f"""
+WITH r AS ({_rated_trades_sql()}),
+     w AS (SELECT delivery_month, min(first_trade) AS window_start, max(last_trade) AS window_end
+           FROM ({BUILD_CALENDAR_SQL}) c GROUP BY delivery_month),
+     g AS (
+  SELECT r.market, w.delivery_month, w.window_start, w.window_end, count(*) AS trades,
+         sum(bbl_per_day) AS bbl, sum(bbl_per_day * price) AS weighted,
+         sum(bbl_per_day) FILTER (WHERE price IS NOT NULL) AS priced
+  FROM r JOIN w ON w.delivery_month = r.start_date
+  WHERE bbl_per_day IS NOT NULL AND market IS NOT NULL AND traded_at IS NOT NULL
+    AND day(start_date) = 1 AND end_date = last_day(start_date)
+    AND CAST(traded_at AS DATE) BETWEEN w.window_start AND w.window_end
+  GROUP BY r.market, w.delivery_month, w.window_start, w.window_end)
+SELECT market, trades, round(bbl, 1) AS bbl_per_day, round(bbl / 6.2898, 1) AS m3,
+       round(weighted / priced, 4) AS avg_price, strftime(delivery_month, '%b-%y') AS bid_window,
+       window_start, window_end
+FROM g
+"""
+
+
+BID_WINDOW_INDEX_FROM_TRADES_SQL = _bid_window_index_sql()

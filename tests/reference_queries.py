@@ -59,6 +59,9 @@ WITH_SQL = {
     "contract_volumes_by_market": (jobs.contract_volumes_by_market, volumes.CONTRACT_VOLUMES_BY_MARKET_SQL),
     "contract_delivery_months": (jobs.contract_delivery_months, volumes.CONTRACT_DELIVERY_MONTHS_SQL),
     "monthly_volumes_by_market": (jobs.monthly_volumes_by_market, volumes.MONTHLY_VOLUMES_BY_MARKET_SQL),
+    "roll_distance": (jobs.roll_distance, calendars.ROLL_DISTANCE_SQL),
+    "bid_window_index_from_trades": (
+        jobs.bid_window_index_from_trades, volumes.BID_WINDOW_INDEX_FROM_TRADES_SQL),
     "spot_roll_report": (jobs.spot_roll_report, prices.SPOT_ROLL_REPORT_SQL),
     "settlement_market_gaps": (jobs.settlement_market_gaps, settlements.SETTLEMENT_MARKET_GAPS_SQL),
     "steep_discount_exposure": (jobs.steep_discount_exposure, volumes.STEEP_DISCOUNT_EXPOSURE_SQL),
