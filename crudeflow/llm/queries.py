@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crudeflow.llm import exact_dedup, packing
+from crudeflow.llm import exact_dedup, mixing, packing
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -35,3 +35,14 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "bucket"
     )
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes.
+
+    Sources weigh 5, 2, 1 and so on in the order of their names, and share one
+    and a half times all words.
+    """
+    return mixing.mix_sources(
+        read_table(spark, tables_dir, "documents"), lambda sources: [(5, 2, 1)[k % 3] for k in range(len(sources))]
+    )
