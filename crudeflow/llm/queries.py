@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crudeflow.llm import exact_dedup, mixing, packing
+from crudeflow.llm import exact_dedup, mixing, packing, topk, toxicity
+from crudeflow.session import new_workspace
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -24,6 +25,29 @@ def tokenizer_definition(path: str | None = None) -> str:
         return file.read()
 
 
+def _held_out() -> Column:
+    """A fifth of the documents, whose labels are kept for evaluation."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(True))
+
+
+def trained_lexicon(spark: SparkSession, tables_dir: str) -> toxicity.Lexicon:
+    """The toxicity lexicon, weighed on labels that are not held out."""
+    labels = read_table(spark, tables_dir, "labels").where(~_held_out())
+    sample = toxicity.sample_labelled(read_table(spark, tables_dir, "documents"), labels)
+    home = new_workspace(spark, "toxicity")
+    sample.write.parquet(f"{home}/labelled")
+    return toxicity.learn_lexicon(spark.read.parquet(f"{home}/labelled"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability that each document is toxic."""
+    lexicon = trained_lexicon(spark, tables_dir)
+    scored = read_table(spark, tables_dir, "documents").select(
+        "doc_id", _held_out().alias("held_out"), toxicity.toxicity_score(F.col("text"), lexicon).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the copy that stays of its text."""
     return exact_dedup.exact_duplicates(read_table(spark, tables_dir, "documents"))
@@ -46,3 +70,15 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixing.mix_sources(
         read_table(spark, tables_dir, "documents"), lambda sources: [(5, 2, 1)[k % 3] for k in range(len(sources))]
     )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others.
+
+    Components are turned into whole steps of 1/256, so scores are integers.
+    """
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    usable = read_table(spark, tables_dir, "embeddings").where(topk.finite(F.col("embedding")))
+    vectors = usable.select("vec_id", steps.alias("embedding"))
+    matches = topk.top_matches(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+    return matches.withColumn("score", F.col("score").cast("long"))
