@@ -20,23 +20,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _blocks(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pack rows of (id, vector) into blocks of at most ``size`` rows."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, size):
-                part = batch.slice(start, size)
-                ids = np.asarray(part.column(0), dtype="<i8")
-                vectors = part.column(1)
-                values = np.asarray(vectors.flatten(), dtype="<f8")
-                widths = np.diff(np.asarray(vectors.offsets)).astype("<i4")
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([x.tobytes()], pa.binary()) for x in (ids, widths, values)], ["ids", "widths", "vectors"]
-                )
-
-    return pack
+from crudeflow.session import new_workspace
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack the rows (block, id, vector) of each block into one row."""
+    held: dict[int, list[tuple[np.ndarray, ...]]] = {}
+    for batch in batches:
+        blocks, ids = np.asarray(batch.column(0)), np.asarray(batch.column(1), dtype="<i8")
+        for block in np.unique(blocks):
+            chosen = np.flatnonzero(blocks == block)
+            vectors = batch.column(2).take(pa.array(chosen))
+            widths = np.diff(np.asarray(vectors.offsets)).astype("<i4")
+            held.setdefault(int(block), []).append((ids[chosen], widths, np.asarray(vectors.flatten(), dtype="<f8")))
+    packed = [[np.concatenate(x).tobytes() for x in zip(*parts)] for parts in held.values()]
+    columns = list(zip(*packed)) or [()] * 3
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(held, pa.int64()), *(pa.array(x, pa.binary()) for x in columns)], ["block", "ids", "widths", "vectors"]
+    )
 
 
 def _dense(widths: bytes, values: bytes, n_terms: int) -> np.ndarray:
@@ -112,22 +113,25 @@ def top_matches(
     columns are not read.
     """
 
-    def packed(rows: DataFrame, size: int) -> DataFrame:
+    spark, home = vectors.sparkSession, new_workspace(vectors.sparkSession, "top-matches")
+
+    def packed(rows: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
         vector = F.col(vector_col).cast("array<double>")
         usable = rows.select(F.col(id_col).cast("long").alias("id"), vector.alias("vector"))
         usable = usable.where(F.col("id").isNotNull() & finite(F.col("vector"))).dropDuplicates(["id", "vector"])
-        return usable.mapInArrow(_blocks(size), "ids binary, widths binary, vectors binary")
-
-    def numbered(blocks: DataFrame, name: str) -> DataFrame:
-        return blocks.withColumn(name, F.xxhash64("ids"))
-
-    asked, given = numbered(packed(queries, query_block), "q"), numbered(packed(vectors, candidate_block), "c")
-    # One row for each pair of blocks; only the blocks' numbers are paired here.
-    grid = asked.select("q").withColumn("all", F.lit(0)).join(given.select("c").withColumn("all", F.lit(0)), "all").drop("all")
+        n_blocks = max(1, -(-usable.count() // size))
+        block = F.pmod(F.xxhash64("id"), F.lit(n_blocks)).alias("block")
+        blocks = usable.select(block, "id", "vector").repartition(n_blocks, "block")
+        blocks.mapInArrow(_pack, "block long, ids binary, widths binary, vectors binary").write.parquet(f"{home}/{name}")
+        return spark.read.parquet(f"{home}/{name}"), n_blocks
+
+    (asked, n_asked), (given, n_given) = packed(queries, query_block, "queries"), packed(vectors, candidate_block, "candidates")
+    grid = spark.range(n_asked * n_given).select(F.floor(F.col("id") / n_given).alias("q"), (F.col("id") % n_given).alias("c"))
     pairs = (
-        grid.join(asked.toDF("q_ids", "q_widths", "q_vectors", "q"), "q")
-        .join(given.toDF("c_ids", "c_widths", "c_vectors", "c"), "c")
+        grid.join(asked.toDF("q", "q_ids", "q_widths", "q_vectors"), "q")
+        .join(given.toDF("c", "c_ids", "c_widths", "c_vectors"), "c")
         .select("q_ids", "q_widths", "q_vectors", "c_ids", "c_widths", "c_vectors")
+        .repartition(n_asked * n_given)
     )
     best = pairs.mapInArrow(_best(k), "query_id long, vec_id long, score double").dropDuplicates(["query_id", "vec_id"])
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
