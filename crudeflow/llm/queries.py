@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crudeflow.llm import exact_dedup, mixing, packing, topk, toxicity
+from crudeflow.llm import exact_dedup, mixing, near_dedup, packing, topk, toxicity
 from crudeflow.session import new_workspace
 
 
@@ -82,3 +82,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = usable.select("vec_id", steps.alias("embedding"))
     matches = topk.top_matches(vectors, vectors.where(F.col("vec_id") % 50 == 0))
     return matches.withColumn("score", F.col("score").cast("long"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its group of near copies: three-word shingles, 85 %."""
+    return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"), width=3, percent=85)
