@@ -17,6 +17,7 @@ Every link is confirmed on the full shingle sets.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +25,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crudeflow.llm.words import hash_windows, hash_words, mix, split_words
+from crudeflow.llm.words import hash_windows, hash_words, in_parts, mix, split_words
 from crudeflow.session import new_workspace
 
 # Small keys per side.  At a similarity of 0.85 both sides match in at least
 # one place for 99.9 % of the pairs, at 0.9 for 99.99 %.
 SIDE = 6
 
-# Members of a bucket that all others are compared with, per round.
-LEADERS = 3
+# Members of a bucket that all others are compared with: in the first round,
+# and in each later one.
+LEADERS = (3, 12)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -41,16 +43,17 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     A text with fewer than ``width`` words has its whole word sequence as one
     shingle; a text without words has none.
     """
-    words, bounds = split_words(pc.ascii_lower(texts))
-    hashes = hash_words(words)
-    shingles = hash_windows(hashes, width)
-    for first, last in zip(bounds[:-1], bounds[1:]):
-        if last - first >= width:
-            yield np.unique(shingles[first : last - width + 1])
-        elif last > first:
-            yield hash_windows(hashes[first:last], int(last - first), seed=int(last - first))
-        else:
-            yield np.zeros(0, np.uint64)
+    for start, end in in_parts(texts):
+        words, bounds = split_words(pc.ascii_lower(texts.slice(start, end - start)))
+        hashes = hash_words(words)
+        shingles = hash_windows(hashes, width)
+        for first, last in zip(bounds[:-1], bounds[1:]):
+            if last - first >= width:
+                yield np.unique(shingles[first : last - width + 1])
+            elif last > first:
+                yield hash_windows(hashes[first:last], int(last - first), seed=int(last - first))
+            else:
+                yield np.zeros(0, np.uint64)
 
 
 def small_keys(shingles: np.ndarray, seeds: np.ndarray) -> np.ndarray:
@@ -94,8 +97,8 @@ def _sketch(width: int, side: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
 def _sets(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [pa.array(x.view(np.int64)) for x in shingle_sets(batch.column(1), width)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.to_numpy() for x in found], pa.list_(pa.int64()))], ["node", "shingles"])
+            found = [x.view(np.int64) for x in shingle_sets(batch.column(1), width)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["node", "shingles"])
 
     return sets
 
@@ -149,8 +152,7 @@ def near_duplicates(
     width: int = 5,
     percent: int = 80,
     side: int = SIDE,
-    leaders: int = LEADERS,
-    most_rounds: int = 6,
+    leaders: tuple[int, int] = LEADERS,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -185,17 +187,18 @@ def near_duplicates(
     sets = tables.stored(texts.mapInArrow(_sets(width), "node long, shingles array<long>").dropDuplicates(["node"]))
 
     links, groups = None, None
-    for turn in range(most_rounds):
+    for turn in count():
+        most = leaders[min(turn, 1)]
         if groups is None:
             open_ = buckets.withColumn("component", F.col("node"))
         else:
             # Go on where a bucket had more members than leaders and is not one group yet.
-            placed = buckets.where(F.col("members") > leaders + 1).join(groups, "node", "left")
+            placed = buckets.where(F.col("members") > leaders[0] + 1).join(groups, "node", "left")
             placed = placed.withColumn("component", F.coalesce("component", "node"))
             split = placed.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
             open_ = placed.join(split.select("bucket"), "bucket")
         first = Window.partitionBy("bucket").orderBy(F.xxhash64(F.lit(turn), "node"), "node")
-        lead = open_.withColumn("place", F.row_number().over(first)).where(F.col("place") <= leaders)
+        lead = open_.withColumn("place", F.row_number().over(first)).where(F.col("place") <= most)
         lead = lead.select("bucket", F.col("node").alias("leader"), F.col("n_shingles").alias("n_leader"), F.col("component").alias("led"))
         alike = F.least("n_shingles", "n_leader") * 100 >= F.greatest("n_shingles", "n_leader") * percent
         pairs = tables.stored(

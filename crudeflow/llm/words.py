@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -19,6 +21,17 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def in_parts(texts: pa.Array, n_bytes: int = 4 << 20) -> Iterator[tuple[int, int]]:
+    """Ranges of rows with at most ``n_bytes`` of text, or one long text, each."""
+    reached = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(texts):
+        before = reached[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(reached, before + n_bytes, side="right")))
+        yield start, end
+        start = end
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words between ASCII white space, and where each text's words begin.
 
