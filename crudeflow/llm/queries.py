@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crudeflow.llm import exact_dedup, mixing, near_dedup, packing, topk, toxicity
+from crudeflow.llm import exact_dedup, main_text, mixing, near_dedup, packing, passages, topk, toxicity
 from crudeflow.session import new_workspace
 
 
@@ -87,3 +87,14 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its group of near copies: three-word shingles, 85 %."""
     return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"), width=3, percent=85)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract_main_text(read_table(spark, tables_dir, "pages"))
+
+
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without passages of 13 words that an earlier one has."""
+    kept = passages.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
