@@ -161,10 +161,6 @@ def measure(root: Node) -> list[Node]:
 def article(root: Node) -> Node:
     """The subtree that holds the main text."""
     nodes = measure(root)
-    marked = [x for x in nodes if x.tag in ("article", "main") and x.chars]
-    if marked:
-        nodes = _in_order(max(marked, key=lambda x: x.chars))
-        return nodes[0]
     best = max(nodes, key=lambda x: x.score)
     if not best.score:
         return root
@@ -175,6 +171,8 @@ def article(root: Node) -> Node:
     least = min(x.density for x in path)
     # A wrapper whose other parts are as dense as the page's text belongs to it.
     for wider in path[1:]:
+        if best.tag in ("article", "main"):
+            break
         others = [x for x in wider.content if isinstance(x, Node) and not x.dropped and x not in path and x.chars]
         if all(x.density >= least and x.link_chars * 2 <= x.chars for x in others):
             best = wider
