@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crudeflow.llm import exact_dedup, main_text, mixing, near_dedup, packing, passages, topk, toxicity
+from crudeflow.llm import exact_dedup, main_text, mixing, near_dedup, packing, passages, personal_data, topk, toxicity
 from crudeflow.session import new_workspace
 
 
@@ -98,3 +98,14 @@ def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame
     """Every document without passages of 13 words that an earlier one has."""
     kept = passages.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind and all positions."""
+    found = personal_data.personal_data(read_table(spark, tables_dir, "documents"))
+    counts = [
+        F.size(F.filter("base", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        for kind in personal_data.KINDS
+    ]
+    base = personal_data.as_text(F.col("base"))
+    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), personal_data.as_text(F.col("spans")).alias("spans"))
