@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crudeflow.llm import exact_dedup, main_text, mixing, near_dedup, packing, passages, personal_data, topk, toxicity
+from crudeflow.llm import exact_dedup, main_text, mixing, near_dedup, packing, passages, personal_data, repeated_bytes, topk, toxicity
 from crudeflow.session import new_workspace
 
 
@@ -61,15 +61,17 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def source_weights(sources: list[str | None]) -> list[int]:
+    """Weights 5, 2, 1 and so on, in the order of the sources' names."""
+    return [(5, 2, 1)[k % 3] for k in range(len(sources))]
+
+
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a mix of all sources takes.
 
-    Sources weigh 5, 2, 1 and so on in the order of their names, and share one
-    and a half times all words.
+    The sources share one and a half times all words.
     """
-    return mixing.mix_sources(
-        read_table(spark, tables_dir, "documents"), lambda sources: [(5, 2, 1)[k % 3] for k in range(len(sources))]
-    )
+    return mixing.mix_sources(read_table(spark, tables_dir, "documents"), source_weights)
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,3 +111,9 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     ]
     base = personal_data.as_text(F.col("base"))
     return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), personal_data.as_text(F.col("spans")).alias("spans"))
+
+
+def without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without strings of 100 bytes that occur earlier."""
+    kept = repeated_bytes.remove_repeated_bytes(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
