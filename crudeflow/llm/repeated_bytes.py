@@ -25,6 +25,9 @@ from crudeflow.session import new_workspace
 
 ANCHOR = 24
 
+# Bits of a position in the text handled at once.
+_PLACE = np.uint64((1 << 28) - 1)
+
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
@@ -67,14 +70,18 @@ def _pieces(width: int, n_buckets: int) -> Callable[[Iterator[pa.RecordBatch]],
         for end in bounds[1:]:
             whole[max(0, end - width + 1) : end] = False
         sums = _Sums(np.frombuffer(data, np.uint8), BASES[0])
-        anchors = _lowest(mix(sums(slice(0, len(data) - ANCHOR + 1), slice(ANCHOR, None))), width - ANCHOR + 1)
+        hashes = mix(sums(slice(0, len(data) - ANCHOR + 1), slice(ANCHOR, None)))
+        # The low bits hold the position, so that of equal anchors the first counts.
+        places = (hashes & ~_PLACE) | np.arange(len(hashes), dtype=np.uint64)
+        places = _lowest(places, width - ANCHOR + 1)
         new = np.ones(n, bool)
-        new[1:] = (anchors[1:] != anchors[:-1]) | (whole[1:] != whole[:-1])
+        new[1:] = (places[1:] != places[:-1]) | (whole[1:] != whole[:-1])
         first = np.flatnonzero(new)
         windows = np.diff(np.append(first, n))
         first, windows = first[whole[first]], windows[whole[first]]
         doc = np.searchsorted(bounds, first, side="right") - 1
-        rows = np.column_stack([ids[doc], first - bounds[doc], windows, anchors[first].view(np.int64)]).astype("<i8")
+        anchors = hashes[places[first] & _PLACE]
+        rows = np.column_stack([ids[doc], first - bounds[doc], windows, anchors.view(np.int64)]).astype("<i8")
 
         # Of equal pieces the first in the corpus travels; the others are settled.
         mark = sums(first, first + windows + width - 1)
@@ -88,7 +95,7 @@ def _pieces(width: int, n_buckets: int) -> Callable[[Iterator[pa.RecordBatch]],
             yield -1, settled.tobytes(), 0, b""
 
         sent = order[head]
-        bucket = ((anchors[first[sent]] >> np.uint64(7)) % np.uint64(n_buckets)).astype(np.int64)
+        bucket = ((anchors[sent] >> np.uint64(7)) % np.uint64(n_buckets)).astype(np.int64)
         by_bucket = np.argsort(bucket, kind="stable")
         sent, bucket = sent[by_bucket], bucket[by_bucket]
         edges = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
@@ -119,8 +126,7 @@ def _later(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
 
     def bucket_spans(rows: np.ndarray, texts: list[bytes]) -> pa.RecordBatch | None:
         _, kind, times = np.unique(rows[:, 3], return_inverse=True, return_counts=True)
-        # A piece longer than one anchor can carry holds the same anchor twice.
-        chosen = np.flatnonzero((times[kind] > 1) | (rows[:, 2] > width - ANCHOR + 1))
+        chosen = np.flatnonzero(times[kind] > 1)
         if not len(chosen):
             return None
         data = b"".join(texts)
