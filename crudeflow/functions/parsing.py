@@ -13,11 +13,11 @@ from pyspark.sql.types import DecimalType
 ColumnOrName = Column | str
 
 # A date written exactly as four-digit year, two-digit month and day.
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A plain signed decimal number: no exponent, no thousands separators.
-PLAIN_NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # A plain signed whole number.
-PLAIN_WHOLE_TEXT = r"^[+-]?[0-9]+$"
+PLAIN_WHOLE_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: ColumnOrName) -> Column:

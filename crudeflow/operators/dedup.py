@@ -1,40 +1,37 @@
 """First (or last) row per key in an explicit load order.
 
-Implemented as a grouped ``min``/``max`` over a struct whose leading fields are
-the order columns.  Unlike ``row_number()`` over a window, the aggregate
-combines on the map side, so a key holding a large share of all rows is
-reduced before the shuffle instead of landing whole in one task.
+Implemented as ``row_number() = 1``.  Spark keeps one row per key and task
+before the shuffle, so a key holding a large share of all rows never lands
+whole in one task, and columns that nothing reads later are not scanned.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-          columns: Sequence[str] | None, agg) -> DataFrame:
+          columns: Sequence[str] | None, direction) -> DataFrame:
     ordering = [c for c in order if c not in keys]
     carried = [c for c in (columns if columns is not None else df.columns)
                if c not in keys and c not in order]
-    fields = [*ordering, *carried]
-    if not fields:
-        return df.select(*keys).distinct()
-    packed = agg(F.struct(*[F.col(c) for c in fields])).alias("_pick")
-    out = df.groupBy(*keys).agg(packed)
-    return out.select(*keys, *[F.col(f"_pick.{c}").alias(c) for c in fields])
+    if not ordering:
+        return df.select(*keys, *carried).dropDuplicates(list(keys))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*[direction(c) for c in ordering]))
+    return df.withColumn("_place", place).filter(F.col("_place") == 1).select(*keys, *ordering, *carried)
 
 
 def first_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``keys``: the first in ``order`` (ties between exact copies
     are harmless).  Carries ``order`` and ``columns`` (default: all)."""
-    return _pick(df, keys, order, columns, F.min)
+    return _pick(df, keys, order, columns, F.asc)
 
 
 def last_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str],
               columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``keys``: the last in ``order``."""
-    return _pick(df, keys, order, columns, F.max)
+    return _pick(df, keys, order, columns, F.desc)

@@ -41,7 +41,9 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     """The stored table at ``path``, or ``None`` when it does not exist."""
     try:
         df = spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
     if schema is not None:
         df = df.select(*schema.fieldNames())
@@ -137,7 +139,7 @@ def insert_new_rows(batch: DataFrame, path: str, keys: Sequence[str], order: Seq
     stored = read_table(spark, path)
     present = load_batches(stored)
     if batch_id is None:
-        batch_id = (max(present) if present else 0) + 1
+        batch_id = max([0, *present]) + 1
     others = stored.filter(F.col(LOAD_BATCH) != batch_id)
 
     counted_in = Observation("batch_rows")

@@ -8,7 +8,7 @@ history, the sheet always winning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Window, DataFrame
 from pyspark.sql import functions as F
 
 from crudeflow.functions import (
@@ -106,23 +106,25 @@ def prompt_month_by_date(settlements: DataFrame, calendar: DataFrame) -> DataFra
     return assign_prompt_month(dates, calendar, "settlement_date", on_missing="error")
 
 
-def roll_distance(settlements: DataFrame, calendar: DataFrame, window_days: int = 45) -> DataFrame:
-    """Signed days from each stored date to the last trade day of every
-    calendar row whose last trade day lies within ``window_days`` of it.
+def roll_distance(settlements: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Signed days from each stored date to the last trade day of three
+    calendar rows: its prompt month's and those before and after it.
 
-    The calendar rows are spread over the days they are near, so the result
-    is an equi-join on the day rather than a product of dates and rows.
+    Rows are chosen by their place in the calendar, so a date keeps its prompt
+    row however long the calendar's gaps are.
     """
-    dates = settlements.select("settlement_date").distinct()
-    near = calendar.select(
-        "delivery_month", "last_trade",
-        F.explode(F.sequence(F.date_sub("last_trade", window_days),
-                             F.date_add("last_trade", window_days))).alias("settlement_date"),
+    per_nos = calendar.filter(F.col("nos_date").isNotNull()).groupBy("nos_date").agg(
+        F.min(F.struct("delivery_month", "first_trade", "last_trade")).alias("row")
     )
-    joined = dates.join(F.broadcast(near), "settlement_date")
-    return joined.select(
-        "settlement_date", "delivery_month", "last_trade",
-        F.datediff("last_trade", "settlement_date").alias("days_to_last_trade"),
+    # One row per delivery month, so one partition orders them.
+    order = Window.orderBy("nos_date")
+    near = per_nos.withColumn(
+        "rows", F.array(F.lag("row").over(order), F.col("row"), F.lead("row").over(order))
+    ).select("nos_date", F.explode("rows").alias("near")).filter(F.col("near").isNotNull())
+    prompt = prompt_month_by_date(settlements, calendar).select("settlement_date", "nos_date")
+    return prompt.join(near, "nos_date").select(
+        "settlement_date", "near.delivery_month", "near.last_trade",
+        F.datediff("near.last_trade", "settlement_date").alias("days_to_last_trade"),
     )
 
 
@@ -191,15 +193,16 @@ FROM d ASOF JOIN p ON d.settlement_date < p.nos_date
 PROMPT_MONTH_BY_DATE_SQL = _prompt_month_by_date_sql()
 
 
-def _roll_distance_sql(window_days: int = 45) -> str:
+def _roll_distance_sql() -> str:
     from crudeflow.plans.settlements import STORED_SETTLEMENTS_SQL
 
     return f"""
 WITH d AS (SELECT DISTINCT settlement_date FROM ({STORED_SETTLEMENTS_SQL}) s),
-     c AS ({BUILD_CALENDAR_SQL})
-SELECT d.settlement_date, c.delivery_month, c.last_trade,
-       CAST(date_diff('day', d.settlement_date, c.last_trade) AS INTEGER) AS days_to_last_trade
-FROM d JOIN c ON abs(date_diff('day', d.settlement_date, c.last_trade)) <= {window_days}
+     p AS (SELECT *, row_number() OVER (ORDER BY nos_date) AS place FROM ({PROMPT_CALENDAR_SQL}) c),
+     a AS (SELECT d.settlement_date, p.place FROM d ASOF JOIN p ON d.settlement_date < p.nos_date)
+SELECT a.settlement_date, n.delivery_month, n.last_trade,
+       CAST(date_diff('day', a.settlement_date, n.last_trade) AS INTEGER) AS days_to_last_trade
+FROM a JOIN p n ON n.place BETWEEN a.place - 1 AND a.place + 1
 """
 
 

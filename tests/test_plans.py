@@ -1,5 +1,5 @@
 """Plan properties: no Python in any job, filters and projections reach the
-scan, and the key dedup combines on the map side."""
+scan, and first rows per key are cut before the shuffle."""
 
 import pytest
 
@@ -21,11 +21,12 @@ def test_no_python_in_plans(spark, data_dir, job):
 
 
 def test_scan_reads_only_needed_columns(spark, data_dir):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     text = plan_text(jobs.contract_volumes(spark, f"{data_dir}/sf0.001"))
     scan = [line for line in text.splitlines() if "FileScan parquet" in line][0]
     assert "location" not in scan.split("ReadSchema")[1]
 
 
-def test_dedup_has_partial_aggregation(spark, data_dir):
+def test_first_rows_are_cut_before_the_shuffle(spark, data_dir):
     text = plan_text(jobs.monthly_instruments(spark, f"{data_dir}/sf0.001"))
-    assert "partial_min" in text
+    assert text.index("WindowGroupLimit") < text.index("Exchange hashpartitioning") < text.rindex("WindowGroupLimit")
