@@ -8,21 +8,22 @@ the square root of the hash computations that independent tables would take.
 Table keys are only formed from small keys that some other document shares.
 
 Documents with equal shingle sets are one class from the start.  In every
-table bucket the members are compared with a few leaders, which covers small
-buckets wholly and keeps large ones linear.  Buckets that still hold several
-groups are compared again with new leaders until no link is found any more.
+table bucket all members are first compared with one leader, the member whose
+keys are most common: of edited copies, that is one close to their original.
+This joins most groups, and a bucket that is one group needs no more
+comparisons.  In the others new leaders follow until a round finds no new link,
+so the work on a large bucket grows with its members, not with their pairs.
 Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crudeflow.llm.words import hash_windows, hash_words, in_parts, mix, split_words
@@ -32,9 +33,8 @@ from crudeflow.session import new_workspace
 # one place for 99.9 % of the pairs, at 0.9 for 99.99 %.
 SIDE = 6
 
-# Members of a bucket that all others are compared with: in the first round,
-# and in each later one.
-LEADERS = (3, 12)
+# New leaders of a bucket in each round after the first.
+LEADERS = 12
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -136,15 +136,51 @@ def connected(links: DataFrame, tables: _Tables) -> DataFrame:
 
 
 def _buckets(classes: DataFrame, side: int) -> DataFrame:
-    """``bucket`` and ``node``: table keys that are made of shared small keys."""
-    small = classes.select("node", F.posexplode("keys").alias("place", "value"))
-    shared = small.groupBy("place", "value").agg(F.count("*").alias("n")).where("n > 1").select("place", "value")
-    own = small.join(shared, ["place", "value"]).groupBy("node").agg(F.collect_list(F.struct("place", "value")).alias("own"))
+    """``bucket``, ``node``, ``n_shingles``, ``weight``: table keys made of shared small keys.
+
+    ``weight`` counts how often others have the node's small keys.  Of a group of
+    edited copies, the one closest to the common original weighs most.
+    """
+    small = classes.select("node", "n_shingles", F.posexplode("keys").alias("place", "value"))
+    shared = small.groupBy("place", "value").agg(F.count("*").alias("n")).where("n > 1")
+    own = small.join(shared, ["place", "value"]).groupBy("node", "n_shingles")
+    own = own.agg(F.collect_list(F.struct("place", "value")).alias("own"), F.sum("n").alias("weight"))
     left, right = (F.filter("own", lambda x: x["place"] < side), F.filter("own", lambda x: x["place"] >= side))
     tensor = F.flatten(
         F.transform(left, lambda a: F.transform(right, lambda b: F.xxhash64(a["place"], a["value"], b["place"], b["value"])))
     )
-    return own.select("node", F.explode(tensor).alias("bucket"))
+    return own.select("node", "n_shingles", "weight", F.explode(tensor).alias("bucket"))
+
+
+def _alike(percent: int) -> Column:
+    """Whether the set sizes allow a link between a node and its leader."""
+    return F.least("n_shingles", "n_leader") * 100 >= F.greatest("n_shingles", "n_leader") * percent
+
+
+def _pairs(met: DataFrame) -> DataFrame:
+    return met.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
+    common = F.size(F.array_intersect("shingles", "others"))
+    return (
+        pairs.join(sets.toDF("a", "shingles"), "a")
+        .join(sets.toDF("b", "others"), "b")
+        .where(common * 100 >= (F.size("shingles") + F.size("others") - common) * percent)
+        .select("a", "b")
+    )
+
+
+def _open_buckets(buckets: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Members of the buckets that hold several groups, with their ``component``."""
+    placed = buckets.where("members > 2").select("bucket", "node", "n_shingles", "weight")
+    if groups is None:
+        placed = placed.withColumn("component", F.col("node"))
+    else:
+        placed = placed.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    several = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return placed.join(several.select("bucket"), "bucket")
 
 
 def near_duplicates(
@@ -152,7 +188,7 @@ def near_duplicates(
     width: int = 5,
     percent: int = 80,
     side: int = SIDE,
-    leaders: tuple[int, int] = LEADERS,
+    leaders: int = LEADERS,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -178,46 +214,42 @@ def near_duplicates(
     classes = tables.stored(
         worded.groupBy(*same).agg(F.min(F.struct("doc_id", "keys")).alias("one")).select(*same, F.col("one.doc_id").alias("node"), "one.keys")
     )
-    buckets = tables.stored(_buckets(classes, side).join(classes.select("node", "n_shingles"), "node"))
-    full = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    buckets = tables.stored(buckets.join(full, "bucket"))
-
-    wanted = buckets.select("node").distinct()
-    texts = rows.join(wanted, rows["doc_id"] == wanted["node"], "left_semi")
-    sets = tables.stored(texts.mapInArrow(_sets(width), "node long, shingles array<long>").dropDuplicates(["node"]))
-
-    links, groups = None, None
-    for turn in count():
-        most = leaders[min(turn, 1)]
-        if groups is None:
-            open_ = buckets.withColumn("component", F.col("node"))
-        else:
-            # Go on where a bucket had more members than leaders and is not one group yet.
-            placed = buckets.where(F.col("members") > leaders[0] + 1).join(groups, "node", "left")
-            placed = placed.withColumn("component", F.coalesce("component", "node"))
-            split = placed.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-            open_ = placed.join(split.select("bucket"), "bucket")
-        first = Window.partitionBy("bucket").orderBy(F.xxhash64(F.lit(turn), "node"), "node")
-        lead = open_.withColumn("place", F.row_number().over(first)).where(F.col("place") <= most)
-        lead = lead.select("bucket", F.col("node").alias("leader"), F.col("n_shingles").alias("n_leader"), F.col("component").alias("led"))
-        alike = F.least("n_shingles", "n_leader") * 100 >= F.greatest("n_shingles", "n_leader") * percent
-        pairs = tables.stored(
-            open_.join(lead, "bucket")
-            .where((F.col("component") != F.col("led")) & alike)
-            .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
-            .distinct()
-        )
-        common = F.size(F.array_intersect("shingles", "others"))
-        confirmed = (
-            pairs.join(sets.toDF("a", "shingles"), "a")
-            .join(sets.toDF("b", "others"), "b")
-            .where(common * 100 >= (F.size("shingles") + F.size("others") - common) * percent)
-            .select("a", "b")
+    keyed = tables.stored(_buckets(classes, side))
+    # The same order in every bucket, so that a group of copies has few leaders.
+    lead = F.max(F.struct("weight", F.xxhash64("node"), F.col("node").alias("leader"), F.col("n_shingles").alias("n_leader")))
+    full = keyed.groupBy("bucket").agg(F.count("*").alias("members"), lead.alias("lead")).where("members > 1")
+    buckets = tables.stored(keyed.join(full.select("bucket", "members", "lead.leader", "lead.n_leader"), "bucket"))
+
+    # One text for each id before hashing: sets are larger than texts.
+    wanted = buckets.select(F.col("node").alias("doc_id")).distinct()
+    texts = rows.join(wanted, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text"))
+    sets = tables.stored(texts.mapInArrow(_sets(width), "node long, shingles array<long>"))
+
+    pairs = tables.stored(_pairs(buckets.where((F.col("node") != F.col("leader")) & _alike(percent))))
+    links, groups, led = tables.stored(_confirmed(pairs, sets, percent)), None, None
+    if not links.isEmpty():
+        groups = connected(links, tables)
+    while True:
+        open_ = tables.stored(_open_buckets(buckets, groups))
+        waiting = open_ if led is None else open_.join(led, "node", "left_anti")
+        turn = Window.partitionBy("bucket").orderBy(F.desc("weight"), F.xxhash64("node"), "node")
+        leader = F.struct(F.col("node").alias("leader"), F.col("n_shingles").alias("n_leader"), F.col("component").alias("led"))
+        lead = tables.stored(
+            waiting.withColumn("turn", F.row_number().over(turn))
+            .where(F.col("turn") <= leaders)
+            .groupBy("bucket")
+            .agg(F.collect_list(leader).alias("leaders"))
         )
-        found = tables.stored(confirmed)
+        # A member meets a leader once, however many buckets they share.
+        met = open_.join(lead, "bucket").groupBy("node", "n_shingles", "component")
+        met = met.agg(F.array_distinct(F.flatten(F.collect_list("leaders"))).alias("leaders")).select("*", F.inline("leaders"))
+        pairs = tables.stored(_pairs(met.where((F.col("component") != F.col("led")) & _alike(percent))))
+        found = tables.stored(_confirmed(pairs, sets, percent))
         if found.isEmpty():
             break
-        links = found if links is None else links.unionByName(found)
+        chosen = lead.select(F.explode("leaders.leader").alias("node")).distinct()
+        led = chosen if led is None else led.unionByName(chosen)
+        links = links.unionByName(found)
         groups = connected(links, tables)
 
     linked = classes.select(*same, "node")
