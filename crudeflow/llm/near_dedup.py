@@ -164,9 +164,11 @@ def _pairs(met: DataFrame) -> DataFrame:
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     common = F.size(F.array_intersect("shingles", "others"))
+    # Only sets that some pair needs are sent.
+    others = sets.toDF("b", "others").join(pairs.select("b"), "b", "left_semi")
     return (
         pairs.join(sets.toDF("a", "shingles"), "a")
-        .join(sets.toDF("b", "others"), "b")
+        .join(others, "b")
         .where(common * 100 >= (F.size("shingles") + F.size("others") - common) * percent)
         .select("a", "b")
     )
