@@ -245,16 +245,14 @@ def spot_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def spot_backfill_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows the incremental spot table lacks; they are inserted into a stored
-    copy of it by key, and returned."""
+    """Repair the spot table that the daily job left: insert the rows it lacks
+    by key, and return them."""
     path = f"{new_workspace(spark, 'spot-repair')}/spot"
-    incremental = _spot_incremental(spark, tables_dir)
-    prices.append_spot(incremental, path)
-    stored = read_table(spark, path, SPOT)
-    gaps = prices.spot_backfill_gaps(_spot(spark, tables_dir), stored)
-    audit, batch = prices.repair_spot(gaps, f"{path}-repaired")
+    prices.append_spot(_spot_incremental(spark, tables_dir), path)
+    gaps = prices.spot_backfill_gaps(_spot(spark, tables_dir), read_table(spark, path, SPOT))
+    audit, batch = prices.repair_spot(gaps, path)
     log.info("spot repair: %s", audit)
-    return read_batch(spark, f"{path}-repaired", batch, SPOT)
+    return read_batch(spark, path, batch, SPOT)
 
 
 def spot_roll_report(spark: SparkSession, tables_dir: str) -> DataFrame:

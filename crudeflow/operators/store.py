@@ -8,8 +8,8 @@ never change.  A single writer per table is assumed.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
-import re
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -19,9 +19,8 @@ from pyspark.sql.types import StructType
 
 from crudeflow.operators.dedup import first_rows
 
-# Partition column of tables written by replayable (streaming) batches.
+# Partition column of every stored table: the load that wrote the rows.
 LOAD_BATCH = "load_batch"
-_BATCH_DIR = re.compile(r"/load_batch=(-?[0-9]+)/")
 
 
 @dataclass(frozen=True)
@@ -50,10 +49,9 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return df
 
 
-def load_batches(df: DataFrame) -> list[int]:
-    """Load batches present in a stored table, from its file listing alone."""
-    found = {int(m.group(1)) for f in df.inputFiles() if (m := _BATCH_DIR.search(f))}
-    return sorted(found)
+def new_batch() -> int:
+    """A load number that no earlier load has, without listing the table."""
+    return time.time_ns()
 
 
 def create_table(spark: SparkSession, path: str, schema: StructType) -> None:
@@ -77,8 +75,9 @@ def create_tables(spark: SparkSession, root: str) -> dict[str, str]:
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` in full with ``df`` and return it as stored."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    df.withColumn(LOAD_BATCH, F.lit(0)).write.partitionBy(LOAD_BATCH).mode("overwrite").parquet(path)
+    create_table(df.sparkSession, path, df.schema)  # without rows no file was written
+    return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
 def high_water_mark(spark: SparkSession, path: str, col: str):
@@ -92,21 +91,18 @@ def high_water_mark(spark: SparkSession, path: str, col: str):
 def append_after_high_water(df: DataFrame, path: str, col: str) -> int:
     """Append the rows of ``df`` strictly newer than the table's greatest ``col``.
 
-    Replaces the table when it is absent or empty; writes nothing when no row
-    is newer.  Returns the number of rows written.
+    All rows are newer when the table is absent or empty.  The rows become a
+    load of their own, like those of :func:`insert_new_rows`, so both can write
+    to one table.  A load without rows leaves a table that can be read.
+    Returns the number of rows written.
     """
-    mark = high_water_mark(df.sparkSession, path, col)
+    stored = read_table(df.sparkSession, path)
+    mark = None if stored is None else stored.agg(F.max(col)).first()[0]
     newer = df if mark is None else df.filter(F.col(col) > F.lit(mark))
-    # Kept across the count and the write so the plan runs once; lost blocks
-    # are recomputed from the lineage.
-    newer.persist()
-    try:
-        rows = newer.count()
-        if rows:
-            newer.write.mode("overwrite" if mark is None else "append").parquet(path)
-    finally:
-        newer.unpersist()
-    return rows
+    written = Observation("appended_rows")
+    newer = newer.observe(written, F.count(F.lit(1)).alias("rows"))
+    newer.write.parquet(f"{path}/{LOAD_BATCH}={new_batch()}")
+    return int(written.get["rows"])
 
 
 def insert_new_rows(batch: DataFrame, path: str, keys: Sequence[str], order: Sequence[str],
@@ -120,8 +116,8 @@ def insert_new_rows(batch: DataFrame, path: str, keys: Sequence[str], order: Seq
     stored rows never change.  When the table is empty the batch is bulk-
     appended without a key check; when it is absent it is first created.
 
-    Each load writes its own partition ``load_batch=<id>`` (default: one past
-    the greatest stored), replacing it, and keys are checked only against other
+    Each load writes its own partition ``load_batch=<id>`` (default: a new
+    number), replacing it, and keys are checked only against other
     batches: replaying a batch id after a failure rewrites the same rows
     instead of duplicating or losing them.  Counts come from observed metrics
     of the single write job, so the batch is scanned once.  Returns the audit
@@ -137,9 +133,8 @@ def insert_new_rows(batch: DataFrame, path: str, keys: Sequence[str], order: Seq
     spark = batch.sparkSession
     create_table(spark, path, schema)
     stored = read_table(spark, path)
-    present = load_batches(stored)
     if batch_id is None:
-        batch_id = max([0, *present]) + 1
+        batch_id = new_batch()
     others = stored.filter(F.col(LOAD_BATCH) != batch_id)
 
     counted_in = Observation("batch_rows")

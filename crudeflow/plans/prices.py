@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from crudeflow.functions import classify_instrument, is_monthly
 from crudeflow.operators import assign_prompt_month
-from crudeflow.operators.store import append_after_high_water, insert_new_rows, read_table
+from crudeflow.operators.store import append_after_high_water, insert_new_rows, read_table, replace_table
 from crudeflow.schemas import (
     ROUNDED_PRICE,
     SETTLEMENT_COLUMNS,
@@ -73,8 +73,7 @@ def spot_prices(settlements: DataFrame, calendar: DataFrame, carry: Sequence[str
 
 def store_spot(spot: DataFrame, path: str) -> DataFrame:
     """Replace the stored spot table with a full rebuild."""
-    spot.write.mode("overwrite").parquet(path)
-    return spot.sparkSession.read.parquet(path)
+    return replace_table(spot, path)
 
 
 def append_spot(spot: DataFrame, path: str) -> int:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from builders import settlement_exports, settlement_line, ts
 from crudeflow.operators import read_table
 from crudeflow.plans.calendars import build_calendar
-from crudeflow.plans.prices import append_spot, spot_backfill_gaps, spot_incremental, spot_prices
+from crudeflow.plans.prices import append_spot, repair_spot, spot_backfill_gaps, spot_incremental, spot_prices
 from crudeflow.plans.settlements import (
     load_settlement_exports,
     settlement_winners,
@@ -62,3 +62,15 @@ def test_replay_equals_daily_runs(spark, scratch):
     gaps = spot_backfill_gaps(full, incremental).collect()
     assert [(r["settlement_date"], r["market"]) for r in gaps] == [(D(2020, 2, 13), "LSX")]
     assert (D(2020, 2, 20), "LSX") in {(r[0], r[1]) for r in replay}
+
+
+def test_repaired_spot_table_equals_the_full_rebuild(spark, scratch):
+    winners = settlement_winners(_exports(spark)).withColumn("landed_on", F.to_date("landed_at"))
+    full = spot_prices(winners, _calendar(spark), carry=["landed_on"])
+    path = f"{scratch}/spot"
+    append_spot(spot_incremental(full), path)
+    gaps = spot_backfill_gaps(full.select(*SPOT.fieldNames()), read_table(spark, path, SPOT))
+    audit, _ = repair_spot(gaps, path)
+    assert audit.inserted == 1
+    stored = read_table(spark, path, SPOT).collect()
+    assert sorted(map(str, stored)) == sorted(map(str, full.select(*SPOT.fieldNames()).collect()))

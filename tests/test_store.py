@@ -6,7 +6,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from builders import settlement_exports, settlement_line, trade_exports, trade_line, ts
-from crudeflow.operators import append_after_high_water, read_table
+from crudeflow.operators import append_after_high_water, insert_new_rows, read_table, replace_table
 from crudeflow.plans.settlements import load_settlement_exports, stored_settlements
 from crudeflow.plans.trades import load_trade_exports, stored_trades
 from crudeflow.schemas import SETTLEMENTS, TRADES
@@ -83,3 +83,25 @@ def test_high_water_append(spark, scratch):
     assert append_after_high_water(later, path, "settlement_date") == 1
     assert append_after_high_water(later, path, "settlement_date") == 0
     assert sorted(r[1] for r in spark.read.parquet(path).collect()) == [2, 3, 6]
+
+
+def test_append_insert_and_append_keep_every_row(spark, scratch):
+    path = f"{scratch}/spot"
+
+    def rows(*days):
+        return spark.createDataFrame([(dt.date(2020, 1, d), d) for d in days], "settlement_date date, v int")
+
+    key = ["settlement_date"]
+    replace_table(rows(2), path)
+    assert append_after_high_water(rows(2, 5), path, "settlement_date") == 1
+    audit, _ = insert_new_rows(rows(3, 5), path, key, key, F.lit(True), ["settlement_date", "v"], rows(1).schema)
+    assert (audit.inserted, audit.duplicate) == (1, 1)
+    assert append_after_high_water(rows(4, 6), path, "settlement_date") == 1
+    assert sorted(r["v"] for r in read_table(spark, path).collect()) == [2, 3, 5, 6]
+
+
+def test_append_of_nothing_leaves_an_empty_table(spark, scratch):
+    none = spark.createDataFrame([], "settlement_date date, v int")
+    assert append_after_high_water(none, f"{scratch}/spot", "settlement_date") == 0
+    assert read_table(spark, f"{scratch}/spot", none.schema).count() == 0
+    assert replace_table(none, f"{scratch}/replaced").count() == 0
