@@ -6,6 +6,8 @@ input) unless wrapped in :func:`strict`, which fails the job instead.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -35,6 +37,19 @@ def us_date(c: ColumnOrName) -> Column:
     return F.try_to_date(_col(c), "M/d/yyyy")
 
 
+def any_date(c: ColumnOrName, forms: Sequence[str]) -> Column:
+    """Text in the first of ``forms`` that reads it, as a date; else null."""
+    return F.coalesce(*[F.try_to_date(_col(c), form) for form in forms])
+
+
+def any_timestamp(c: ColumnOrName, forms: Sequence[str]) -> Column:
+    """A date in one of ``forms``, a space and a time of day, as a timestamp
+    without time zone; else null."""
+    c = _col(c)
+    day = any_date(F.substring_index(c, " ", 1), forms)
+    return F.concat_ws(" ", day, F.substring_index(c, " ", -1)).try_cast("timestamp_ntz")
+
+
 def plain_decimal(c: ColumnOrName, precision: int = 18, scale: int = 6) -> Column:
     """Plain signed decimal text to an exact decimal, else null."""
     c = _col(c)

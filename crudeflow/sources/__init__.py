@@ -1,9 +1,9 @@
 """Readers: the exchange tables as received, landed export files, sheets."""
 
 from crudeflow.sources.exports import (
-    read_export_lines,
     read_settlement_files,
     read_trade_files,
+    refused_files,
     union_batches,
 )
 from crudeflow.sources.sheets import read_bid_weeks, read_calendar_sheet, read_holiday_sheet
@@ -12,10 +12,10 @@ from crudeflow.sources.tables import read_source
 __all__ = [
     "read_bid_weeks",
     "read_calendar_sheet",
-    "read_export_lines",
     "read_holiday_sheet",
     "read_settlement_files",
     "read_source",
     "read_trade_files",
+    "refused_files",
     "union_batches",
 ]

@@ -2,8 +2,14 @@
 
 from crudeflow.streaming.inbox import (
     ingest_settlement_inbox,
+    ingest_trade_csv_inbox,
     ingest_trade_inbox,
     stream_monthly_volumes,
 )
 
-__all__ = ["ingest_settlement_inbox", "ingest_trade_inbox", "stream_monthly_volumes"]
+__all__ = [
+    "ingest_settlement_inbox",
+    "ingest_trade_csv_inbox",
+    "ingest_trade_inbox",
+    "stream_monthly_volumes",
+]
