@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crudeflow.operators.store import read_batch, read_table
-from crudeflow.plans import calendars, prices, requests, settlements, trades, volumes
+from crudeflow.plans import calendars, daily, market_reports, prices, requests, settlements, trades, volumes
 from crudeflow.schemas import CALENDAR, HOLIDAYS, SETTLEMENTS, SPOT, TRADES
 from crudeflow.session import new_workspace
 from crudeflow.sources import read_source
@@ -176,6 +176,23 @@ def settlement_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return settlements.settlement_corrections(_settlement_exports(spark, tables_dir))
 
 
+def settlement_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all published price versions to their own table and return it."""
+    path = f"{new_workspace(spark, 'price-history')}/price_history"
+    settlements.settlement_price_history(_settlement_exports(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def daily_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log of one settlement job a day over all landed exports, with the
+    settlements and spot tables as those runs leave them."""
+    workspace = new_workspace(spark, "daily-runs")
+    return daily.replay_daily_runs(
+        _settlement_exports(spark, tables_dir), _calendar(spark, tables_dir),
+        f"{workspace}/settlements", f"{workspace}/spot",
+    )
+
+
 def late_settlement_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return settlements.late_settlement_files(_settlement_exports(spark, tables_dir))
 
@@ -255,6 +272,22 @@ def spot_backfill_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_batch(spark, path, batch, SPOT)
 
 
+def forward_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market_reports.forward_curve(_settlements(spark, tables_dir), _calendar(spark, tables_dir))
+
+
+def settlement_vs_traded_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market_reports.settlement_vs_traded_price(
+        _settlements(spark, tables_dir), _trades(spark, tables_dir)
+    )
+
+
+def discount_dollar_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    by_market = volumes.monthly_volumes(_trades(spark, tables_dir), by_market=True)
+    differentials = prices.market_month_differentials(_implied(spark, tables_dir))
+    return market_reports.discount_dollar_impact(by_market, differentials)
+
+
 def spot_roll_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prices.spot_roll_report(_spot(spark, tables_dir))
 

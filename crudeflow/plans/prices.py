@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from crudeflow.functions import classify_instrument, is_monthly
 from crudeflow.operators import assign_prompt_month
 from crudeflow.operators.store import append_after_high_water, insert_new_rows, read_table, replace_table
+from crudeflow.plans.calendars import build_calendar
+from crudeflow.plans.settlements import stored_settlements
+from crudeflow.sources import read_bid_weeks, read_calendar_sheet, read_settlement_files, refused_files
 from crudeflow.schemas import (
     ROUNDED_PRICE,
     SETTLEMENT_COLUMNS,
@@ -29,6 +32,9 @@ from crudeflow.schemas import (
 CMA_MARKET = "CS"
 OUTRIGHT_MARKET = "CL"
 
+# Most ``CS`` settlements (dates times labels, about 60 B each) sent to every executor.
+MAX_BROADCAST_CMA = 1_000_000
+
 SPOT_DELIVERY_PERIOD = "Spot Price FOB"
 # Benchmark series: public market label (compared ignoring case and trailing
 # spaces) and the series name used here.
@@ -76,6 +82,16 @@ def store_spot(spot: DataFrame, path: str) -> DataFrame:
     return replace_table(spot, path)
 
 
+def spot_from_files(spark: SparkSession, settlement_files: str, calendar_sheet: str,
+                    bid_weeks_sheet: str) -> tuple[DataFrame, DataFrame]:
+    """The spot series built from the landed CSV files and the two sheets, and
+    the settlement files refused for lacking a needed heading."""
+    lines = read_settlement_files(spark, settlement_files, multi_line=True)
+    calendar = build_calendar(read_calendar_sheet(spark, calendar_sheet), read_bid_weeks(spark, bid_weeks_sheet))
+    stored = stored_settlements(lines.filter("header_ok"))
+    return spot_prices(stored, calendar), refused_files(lines)
+
+
 def append_spot(spot: DataFrame, path: str) -> int:
     """The daily step: append spot rows later than the table's latest date.
 
@@ -118,25 +134,37 @@ def repair_spot(gaps: DataFrame, path: str):
                            SPOT_COLUMNS, SPOT)
 
 
-def implied_prices(spot: DataFrame, settlements: DataFrame) -> DataFrame:
-    """Outright prices of the prompt-month differentials.
+def _cma_leg(settlements: DataFrame) -> DataFrame:
+    """The ``CS`` settlements, broadcast when they are few enough.
 
-    ``differential`` is the spot value rounded to 3 places (half away from
-    zero), ``wti_cma`` the same day's ``CS`` settlement for the same
-    instrument label, and ``implied_price`` their sum rounded again.
+    They hold one row per date and label, so they stay small while the other
+    markets grow; the count reads the rows of that one market only.
     """
-    diff = spot.filter(~F.col("market").isin(CMA_MARKET, OUTRIGHT_MARKET))
     cma = settlements.filter(F.col("market") == CMA_MARKET).select(
         "settlement_date", "instrument", F.col("settlement_value").alias("wti_cma")
     )
-    joined = diff.join(cma, ["settlement_date", "instrument"], "inner")
+    return F.broadcast(cma) if cma.count() <= MAX_BROADCAST_CMA else cma
+
+
+def implied_from_cma(rows: DataFrame, settlements: DataFrame) -> DataFrame:
+    """``rows`` with ``wti_cma``, ``differential`` and ``implied_price``.
+
+    ``wti_cma`` is the same day's ``CS`` settlement for the same instrument
+    label; rows without one drop out.  ``differential`` is the settlement value
+    rounded to 3 places (half away from zero), and ``implied_price`` the sum of
+    both rounded again.
+    """
     differential = F.round("settlement_value", 3)
-    return joined.select(
-        "settlement_date", "market", "instrument",
-        differential.cast(ROUNDED_PRICE).alias("differential"),
-        F.round(F.col("wti_cma") + differential, 3).cast(ROUNDED_PRICE).alias("implied_price"),
-        "wti_cma", "instrument_start", "instrument_end", "first_trade", "last_trade", "nos_date",
-    )
+    return rows.join(_cma_leg(settlements), ["settlement_date", "instrument"]).withColumns({
+        "differential": differential.cast(ROUNDED_PRICE),
+        "implied_price": F.round(F.col("wti_cma") + differential, 3).cast(ROUNDED_PRICE),
+    })
+
+
+def implied_prices(spot: DataFrame, settlements: DataFrame) -> DataFrame:
+    """Outright prices of the prompt-month differentials."""
+    differentials = spot.filter(~F.col("market").isin(CMA_MARKET, OUTRIGHT_MARKET))
+    return implied_from_cma(differentials, settlements).select(*IMPLIED_COLUMNS)
 
 
 def benchmark_spot_series(quotes: DataFrame) -> DataFrame:

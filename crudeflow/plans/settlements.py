@@ -70,6 +70,28 @@ def stored_settlements(exports: DataFrame) -> DataFrame:
     return settlement_winners(exports).select(*SETTLEMENT_COLUMNS)
 
 
+def settlement_price_history(exports: DataFrame) -> DataFrame:
+    """Every published version of each settlement price and the time it held.
+
+    A key's valid lines are followed in load order; a line whose value differs
+    from the one before (null is a value) opens the next version.  The version
+    that holds at a past time is the one with ``valid_from`` at or before it and
+    ``valid_to`` after it or null.
+    """
+    lines = Window.partitionBy(*SETTLEMENT_KEY).orderBy(*SETTLEMENT_LOAD_ORDER)
+    value = F.col("settlement_value")
+    opens = (F.row_number().over(lines) == 1) | ~value.eqNullSafe(F.lag(value).over(lines))
+    changes = with_settlement_types(exports).filter("valid").withColumn("_opens", opens).filter("_opens")
+    return changes.select(
+        *SETTLEMENT_KEY,
+        F.row_number().over(lines).alias("version"),
+        "settlement_value",
+        F.col("landed_at").alias("valid_from"),
+        F.lead("landed_at").over(lines).alias("valid_to"),
+        "export_file",
+    )
+
+
 def load_settlement_exports(exports: DataFrame, table_path: str,
                             batch_id: int | None = None) -> tuple[LoadAudit, int]:
     """Load export lines into the stored settlements table at ``table_path``.
@@ -410,3 +432,18 @@ WITH s AS ({STORED_SETTLEMENTS_SQL}),
            WINDOW w AS (PARTITION BY m.market ORDER BY m.settlement_date))
 SELECT * FROM p WHERE missing_days > 0
 """
+
+SETTLEMENT_PRICE_HISTORY_SQL = f"""
+WITH typed AS ({TYPED_SETTLEMENT_ROWS_SQL}),
+lines AS (
+  SELECT *, row_number() OVER w AS place, lag(settlement_value) OVER w AS before
+  FROM typed
+  WHERE settlement_date IS NOT NULL AND market IS NOT NULL AND instrument IS NOT NULL
+  WINDOW w AS (PARTITION BY settlement_date, market, instrument ORDER BY landed_at, export_file, line_no)
+)
+SELECT settlement_date, market, instrument, CAST(row_number() OVER k AS INTEGER) AS version,
+       settlement_value, landed_at AS valid_from, lead(landed_at) OVER k AS valid_to, export_file
+FROM lines
+WHERE place = 1 OR settlement_value IS DISTINCT FROM before
+WINDOW k AS (PARTITION BY settlement_date, market, instrument ORDER BY landed_at, export_file, line_no)
+"""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from crudeflow import jobs
-from crudeflow.plans import calendars, prices, requests, settlements, trades, volumes
+from crudeflow.plans import calendars, market_reports, prices, requests, settlements, trades, volumes
 
 WITH_SQL = {
     "bid_weeks_parsed": (jobs.bid_weeks_parsed, calendars.BID_WEEKS_PARSED_SQL),
@@ -64,6 +64,11 @@ WITH_SQL = {
         jobs.bid_window_index_from_trades, volumes.BID_WINDOW_INDEX_FROM_TRADES_SQL),
     "spot_roll_report": (jobs.spot_roll_report, prices.SPOT_ROLL_REPORT_SQL),
     "settlement_market_gaps": (jobs.settlement_market_gaps, settlements.SETTLEMENT_MARKET_GAPS_SQL),
+    "forward_curve": (jobs.forward_curve, market_reports.FORWARD_CURVE_SQL),
+    "discount_dollar_impact": (jobs.discount_dollar_impact, market_reports.DISCOUNT_DOLLAR_IMPACT_SQL),
+    "settlement_price_history": (jobs.settlement_price_history, settlements.SETTLEMENT_PRICE_HISTORY_SQL),
+    "settlement_vs_traded_price": (
+        jobs.settlement_vs_traded_price, market_reports.SETTLEMENT_VS_TRADED_PRICE_SQL),
     "steep_discount_exposure": (jobs.steep_discount_exposure, volumes.STEEP_DISCOUNT_EXPOSURE_SQL),
     "monthly_volumes_all_markets": (
         jobs.monthly_volumes_all_markets, volumes.MONTHLY_VOLUMES_ALL_MARKETS_SQL),

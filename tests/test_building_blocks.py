@@ -50,9 +50,9 @@ def test_daily_run_loads_then_extends_spot(spark, scratch):
         settlement_line("b", ts("2020-02-13"), 3, "2020-02-13", "WCX", "Apr-20", "-9",
                         "2020-04-01", "2020-04-30")])
     s, p = f"{scratch}/settlements", f"{scratch}/spot"
-    first = run_daily_settlements(day1, calendar, s, p)
-    second = run_daily_settlements(day2, calendar, s, p)
-    again = run_daily_settlements(day2, calendar, s, p)
+    first = run_daily_settlements(day1, calendar, s, p, D(2020, 2, 13))
+    second = run_daily_settlements(day2, calendar, s, p, D(2020, 2, 14))
+    again = run_daily_settlements(day2, calendar, s, p, D(2020, 2, 14))
     assert (first.spot_rows_appended, second.spot_rows_appended, again.spot_rows_appended) == (1, 1, 0)
     assert again.audit.inserted == 0
     spot = read_table(spark, p, SPOT).orderBy("settlement_date").collect()
