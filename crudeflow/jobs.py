@@ -133,8 +133,7 @@ def load_settlements(spark: SparkSession, tables_dir: str) -> DataFrame:
     exports = _settlement_exports(spark, tables_dir)
     audit, _ = settlements.load_settlement_exports(exports, f"{workspace}/settlements")
     log.info("settlements loaded: %s", audit)
-    failed = settlements.settlement_file_status(exports).filter(F.col("status") == "failed")
-    failed.write.mode("overwrite").parquet(f"{workspace}/failed_files")
+    settlements.failed_settlement_files(exports).write.mode("overwrite").parquet(f"{workspace}/failed_files")
     return read_table(spark, f"{workspace}/settlements", SETTLEMENTS)
 
 
@@ -210,8 +209,11 @@ def settlement_high_water(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def missing_settlement_dates(spark: SparkSession, tables_dir: str,
-                             as_of: dt.date = DEFAULT_REQUEST_AS_OF) -> DataFrame:
-    return requests.missing_settlement_dates(_settlements(spark, tables_dir), as_of=as_of)
+                             as_of: dt.date = DEFAULT_REQUEST_AS_OF, start: dt.date | None = None,
+                             end: dt.date | None = None) -> DataFrame:
+    """Days to request: those from ``start`` to ``end`` when both are given, else
+    the look-back window of ``as_of``."""
+    return requests.missing_settlement_dates(_settlements(spark, tables_dir), as_of, start, end)
 
 
 def missing_dates_excluding_holidays(spark: SparkSession, tables_dir: str,

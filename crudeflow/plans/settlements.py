@@ -158,6 +158,19 @@ def settlement_load_audit(exports: DataFrame) -> DataFrame:
     return _status_counts(per_row, settlement_winners(exports))
 
 
+def failed_settlement_files(exports: DataFrame) -> DataFrame:
+    """The files without a valid line, as :func:`settlement_file_status` reports
+    them, from one grouping and without looking for first lines."""
+    files = with_settlement_types(exports).groupBy("export_file").agg(
+        F.min("landed_at").alias("landed_at"),
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.col("valid").cast("long")).alias("valid_rows"),
+    )
+    return files.filter(F.col("valid_rows") == 0).withColumns(
+        {"inserted_rows": F.lit(0).cast("long"), "status": F.lit("failed")}
+    )
+
+
 def _inserted_per_file(exports: DataFrame) -> DataFrame:
     return settlement_winners(exports).groupBy("export_file").agg(
         F.count(F.lit(1)).alias("inserted_rows")
