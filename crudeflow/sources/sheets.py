@@ -33,7 +33,7 @@ HOLIDAY_HEADINGS = {
 
 def _sheet(spark: SparkSession, path: str, headings: Mapping[str, Sequence[str]]) -> DataFrame:
     sheet = spark.read.csv(path, header=True, escape='"', multiLine=True)
-    found = {c.strip("﻿ ").lower().replace("_", " "): c for c in sheet.columns}
+    found = {c.strip("\ufeff ").lower().replace("_", " "): c for c in sheet.columns}
     columns = []
     for name, accepted in headings.items():
         endings = tuple(h.lower() for h in accepted)
