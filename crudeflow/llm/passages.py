@@ -7,8 +7,9 @@ always meet while each word is sent less than three times.  In the bucket the
 windows are sorted, which finds for each the smallest document it starts in.
 
 Copies inside one batch are settled before anything is sent: of equal packed
-strings only the one from the smallest document travels.  A passage that a
-third of the documents share so reaches its bucket once per batch.
+strings only the one from the smallest document travels, with all places where
+that document has it.  A passage that a third of the documents share so reaches
+its bucket once per batch.
 """
 
 from __future__ import annotations
@@ -66,17 +67,19 @@ def _runs(width: int, n_buckets: int) -> Callable[[Iterator[pa.RecordBatch]], It
         head[1:] = (mark[order][1:] != mark[order][:-1]) | (length[order][1:] != length[order][:-1])
         owner = ids[doc[first[order[head]]]][np.cumsum(head) - 1]
         later = ids[doc[first[order]]] > owner
-        settled, sent = order[later], order[head]
+        settled, sent, again = order[later], order[~later], ~head[~later]
         for k in np.sort(settled):
             yield None, ids[doc[first[k]]], first[k] - bounds[doc[first[k]]], last[k] - first[k] + 1, None
         # Positions in the batch's text, to cut packed strings from it.
         offsets = np.concatenate([[0], np.cumsum(pc.binary_length(words).to_numpy(zero_copy_only=False) + 1)])
         joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words.cast(pa.binary())), b" ")[0].as_py()
         bucket = (lowest[first] >> np.uint64(11)) % np.uint64(n_buckets)
-        for k in sent:
+        for k, repeats in zip(sent, again):
             start, end = first[k], first[k] + length[k]
             where = doc[start]
-            yield int(bucket[k]), ids[where], start - bounds[where], length[k] - width + 1, joined[offsets[start] : offsets[end] - 1]
+            # No windows of its own: the document has the string before this one here, too.
+            windows, text = (0, None) if repeats else (length[k] - width + 1, joined[offsets[start] : offsets[end] - 1])
+            yield int(bucket[k]), ids[where], start - bounds[where], windows, text
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,7 +93,7 @@ def _runs(width: int, n_buckets: int) -> Callable[[Iterator[pa.RecordBatch]], It
                 out = []
                 for bucket, runs in buckets.items():
                     numbers = np.array([run[:3] for run in runs], "<i8")
-                    text = b"\n".join(run[3] for run in runs) if bucket is not None else b""
+                    text = b"\n".join(run[3] for run in runs if run[3] is not None) if bucket is not None else b""
                     out.append((-1 if bucket is None else bucket, numbers.tobytes(), len(text), pa.compress(text, "zstd", asbytes=True)))
                 columns = list(zip(*out)) or [()] * 4
                 kinds = (pa.int32(), pa.binary(), pa.int64(), pa.binary())
@@ -132,22 +135,36 @@ def _repeated(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                 lines = pa.array([pa.decompress(packed, n_bytes, "zstd", asbytes=True)], pa.binary()).cast(pa.string())
                 words, _ = split_words(lines)
                 hashes = hash_words(words)
+                # Each string with the number of places where its document has it.
+                string = np.flatnonzero(windows)
+                times = np.diff(np.append(string, len(windows)))
+                doc, windows = doc[string], windows[string]
                 length = windows + width - 1
                 first = np.concatenate([[0], np.cumsum(length)[:-1]])
-                at = np.repeat(first - np.concatenate([[0], np.cumsum(windows)[:-1]]), windows) + np.arange(windows.sum())
+                inner = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
+                at = np.repeat(first, windows) + inner
                 keys = [hash_windows(hashes, width, seed)[at] for seed in (0, 1)]
-                place = np.repeat(start, windows) + at - np.repeat(first, windows)
-                held.setdefault(bucket, []).append((*keys, np.repeat(doc, windows), place))
+                held.setdefault(bucket, []).append((*keys, np.repeat(np.arange(len(string)), windows), inner, doc, times, start))
         for bucket in list(held):
-            key, key2, doc, place = (np.concatenate(x) for x in zip(*held.pop(bucket)))
+            *parts, strings, inner, docs, times, starts = zip(*held.pop(bucket))
+            before = np.cumsum([0, *map(len, docs)])
+            string = np.concatenate([x + n for x, n in zip(strings, before)])
+            key, key2, inner, docs, times, starts = (np.concatenate(x) for x in (*parts, inner, docs, times, starts))
+            doc = docs[string]
             order = np.lexsort((doc, key2, key))
-            key, key2, doc, place = key[order], key2[order], doc[order], place[order]
+            key, key2, doc = key[order], key2[order], doc[order]
             head = np.ones(len(key), bool)
             head[1:] = (key[1:] != key[:-1]) | (key2[1:] != key2[:-1])
             owner = doc[head][np.cumsum(head) - 1]
-            later = np.flatnonzero(doc > owner)
+            later = order[doc > owner]
+            # A window is repeated wherever its document has the string.
+            n = times[string[later]]
+            turn = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            later = np.repeat(later, n)
+            doc = docs[string[later]]
+            place = starts[(np.cumsum(times) - times)[string[later]] + turn] + inner[later]
+            later = np.lexsort((place, doc))
             # Neighbouring windows leave as one span.
-            later = later[np.lexsort((place[later], doc[later]))]
             doc, place = doc[later], place[later]
             new = np.ones(len(later), bool)
             new[1:] = (doc[1:] != doc[:-1]) | (place[1:] > place[:-1] + 1)

@@ -110,6 +110,16 @@ def test_repeated_passages(docs, texts):
         assert found[k].text.encode() == b" ".join(word for place, word in enumerate(own) if place not in gone)
 
 
+def test_passage_repeated_within_a_later_document(spark):
+    passage = " ".join(f"w{k}" for k in range(60))
+    texts = {1: f"one {passage} two", 2: f"three {passage} four {passage} five"}
+    # Each document has a partition of its own, so neither is settled beside the other.
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(list(texts.items()), 2), "doc_id long, text string")
+    found = by_id(passages.remove_repeated_passages(docs))
+    assert (found[1].n_removed, found[1].text) == (0, texts[1])
+    assert (found[2].n_removed, found[2].text) == (120, "three four five")
+
+
 def test_repeated_bytes(docs, texts):
     seen, found = set(), by_id(repeated_bytes.remove_repeated_bytes(docs, bucket_bytes=5000))
     for k, text in enumerate(texts):
