@@ -11,9 +11,11 @@ Documents with equal shingle sets are one class from the start.  In every
 table bucket all members are first compared with one leader, the member whose
 keys are most common: of edited copies, that is one close to their original.
 This joins most groups, and a bucket that is one group needs no more
-comparisons.  In the others new leaders follow until a round finds no new link,
-so the work on a large bucket grows with its members, not with their pairs.
-Every link is confirmed on the full shingle sets.
+comparisons.  In the others new leaders follow until all members have led or a
+round finds no new link.  Members that have not led by then are compared where
+they share one of their rarest shingles, as every similar pair does; so no pair
+that shares a bucket is missed, and few others are looked at.  Every link is
+confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -181,10 +183,47 @@ def _open_buckets(buckets: DataFrame, groups: DataFrame | None) -> DataFrame:
         placed = placed.withColumn("component", F.col("node"))
     else:
         placed = placed.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return _several_groups(placed)
+
+
+def _several_groups(placed: DataFrame) -> DataFrame:
     several = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     return placed.join(several.select("bucket"), "bucket")
 
 
+def _sharing_rare_shingles(members: DataFrame, sets: DataFrame, percent: int, tables: _Tables) -> DataFrame:
+    """Pairs from different groups, among them all that are similar enough.
+
+    All sets are put in one order: shingles that only one group has, then the
+    others from rare to common.  The first shingle that two sets share bounds
+    their overlap by what follows it in either (``rest``), so only the beginning
+    of each set can hold the first shingle of a similar pair.
+    """
+    nodes = members.select("node", "component", "n_shingles").distinct()
+    held = tables.stored(sets.join(nodes, "node"))
+    spread = held.select("node", "component", "n_shingles", F.explode("shingles").alias("shingle"))
+    spans = F.min("component") < F.max("component")
+    shared = tables.stored(spread.groupBy("shingle").agg(F.count("*").alias("n"), spans.alias("spans")).where("spans").drop("spans"))
+    ordered = spread.join(shared, "shingle").groupBy("node", "component", "n_shingles")
+    ordered = ordered.agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("common"))
+    first = tables.stored(
+        ordered.select("node", "component", "n_shingles", F.size("common").alias("n_common"), F.posexplode("common").alias("place", "at"))
+        .select("node", "component", "n_shingles", F.col("at.shingle").alias("shingle"), (F.col("n_common") - F.col("place")).alias("rest"))
+        .where(F.col("rest") * 100 >= F.col("n_shingles") * percent)
+    )
+    # The smaller set of a pair needs more: its rest must reach the overlap of two sets of its size.
+    smaller = F.max(F.col("rest") * (100 + percent) >= F.col("n_shingles") * 2 * percent)
+    counted = first.groupBy("shingle", "component").agg(F.count("*").alias("n"), smaller.alias("smaller"))
+    largest = F.max(F.struct("n", "component"))["component"]
+    met = counted.groupBy("shingle").agg(largest.alias("largest"), spans.alias("spans"), F.max("smaller").alias("smaller"))
+    met = tables.stored(met.where("spans AND smaller").select("shingle", "largest"))
+    # One side without the largest group, whose members need not meet each other.
+    outside = tables.stored(first.join(met, "shingle").where("component != largest").drop("largest"))
+    others = first.toDF("leader", "led", "n_leader", "shingle", "rest_leader")
+    enough = F.least("rest", "rest_leader") * (100 + percent) >= (F.col("n_shingles") + F.col("n_leader")) * percent
+    return _pairs(outside.join(others, "shingle").where((F.col("component") != F.col("led")) & enough))
+
+
 def near_duplicates(
     docs: DataFrame,
     width: int = 5,
@@ -233,7 +272,7 @@ def near_duplicates(
         groups = connected(links, tables)
     while True:
         open_ = tables.stored(_open_buckets(buckets, groups))
-        waiting = open_ if led is None else open_.join(led, "node", "left_anti")
+        waiting = open_ if led is None else open_.join(led, ["bucket", "node"], "left_anti")
         turn = Window.partitionBy("bucket").orderBy(F.desc("weight"), F.xxhash64("node"), "node")
         leader = F.struct(F.col("node").alias("leader"), F.col("n_shingles").alias("n_leader"), F.col("component").alias("led"))
         lead = tables.stored(
@@ -242,6 +281,10 @@ def near_duplicates(
             .groupBy("bucket")
             .agg(F.collect_list(leader).alias("leaders"))
         )
+        if lead.isEmpty():
+            break
+        chosen = lead.select("bucket", F.explode("leaders.leader").alias("node"))
+        led = chosen if led is None else led.unionByName(chosen)
         # A member meets a leader once, however many buckets they share.
         met = open_.join(lead, "bucket").groupBy("node", "n_shingles", "component")
         met = met.agg(F.array_distinct(F.flatten(F.collect_list("leaders"))).alias("leaders")).select("*", F.inline("leaders"))
@@ -249,10 +292,16 @@ def near_duplicates(
         found = tables.stored(_confirmed(pairs, sets, percent))
         if found.isEmpty():
             break
-        chosen = lead.select(F.explode("leaders.leader").alias("node")).distinct()
-        led = chosen if led is None else led.unionByName(chosen)
         links = links.unionByName(found)
         groups = connected(links, tables)
+    # Leaders have met all members of their buckets; the others have yet to meet each other.
+    rest = open_ if led is None else open_.join(led, ["bucket", "node"], "left_anti")
+    rest = tables.stored(_several_groups(rest))
+    if not rest.isEmpty():
+        pairs = tables.stored(_sharing_rare_shingles(rest, sets, percent, tables))
+        found = tables.stored(_confirmed(pairs, sets, percent))
+        if not found.isEmpty():
+            groups = connected(links.unionByName(found), tables)
 
     linked = classes.select(*same, "node")
     if groups is not None:

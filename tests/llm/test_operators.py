@@ -8,6 +8,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from crudeflow.llm import (
@@ -22,6 +23,7 @@ from crudeflow.llm import (
     topk,
     toxicity,
 )
+from crudeflow.llm.words import mix
 
 
 def made_up_texts(seed: int = 1, n: int = 60) -> list[str | None]:
@@ -95,6 +97,19 @@ def test_near_duplicates(docs, texts):
     assert [found[k].n_shingles for k in range(len(texts))] == [len(x) for x in sets]
 
 
+def test_near_duplicates_in_a_bucket_of_many_groups(spark):
+    # Made-up pages of one template: pairs of near copies, which have little else in common with other pairs.
+    template = " ".join(f"t{k}" for k in range(100))
+    texts = [f"{template} {' '.join(f'own{k // 2}x{j}' for j in range(20))} last{k}" for k in range(80)]
+    keys = [near_dedup.small_keys(x, mix(np.arange(1, 5, dtype=np.uint64))).tolist() for x in near_dedup.shingle_sets(pa.array(texts), 1)]
+    meeting = [k for k in range(0, 80, 2) if keys[k] == keys[k + 1]]
+    assert max(keys.count(keys[k]) for k in meeting) > 20
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(near_dedup.near_duplicates(docs, width=1, percent=85, side=1, leaders=2))
+    assert [k for k in range(0, 80, 2) if found[k + 1].component_id == k] == meeting
+    assert all(row.component_id // 2 == k // 2 for k, row in found.items())
+
+
 def test_repeated_passages(docs, texts):
     words = [(text or "").encode().split() for text in texts]
     first = {}
