@@ -7,8 +7,9 @@ The body's own density on the way down to the best node is the least that a
 part of the page needs to count as text; the largest subtree with the highest
 score that meets it is the article.
 
-Markup that never holds an article (menus, footers, forms, scripts) and
-elements named as adverts, notices or comments are left out first.
+Markup that never holds an article (menus, footers, scripts), forms and elements
+named as adverts, notices or comments are left out first.  A form or named
+element around the article or most of the text stays, and density decides.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ INLINE = frozenset(
 
 # Elements that hold no part of an article.
 DROPPED = frozenset(
-    "aside button datalist dialog embed footer form head iframe input menu nav noscript object script select style "
+    "aside button datalist dialog embed footer head iframe input menu nav noscript object script select style "
     "svg template textarea title".split()
 )
 
@@ -43,6 +44,9 @@ NAMED = re.compile(
     re.IGNORECASE,
 )
 
+# A comment section can be longer than the article, and its comments can be article elements.
+COMMENTS = re.compile(r"(?:^|\s)(?:comments?|disqus|repl(?:y|ies)|respond)(?=$|[\s_\d-])", re.IGNORECASE)
+
 # Opening one of these closes an open paragraph.
 CLOSES_P = frozenset(
     "address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre "
@@ -56,10 +60,12 @@ SPACE = re.compile(r"\s+")
 class Node:
     """An element with its content in page order: text and nodes."""
 
-    __slots__ = ("tag", "parent", "content", "dropped", "chars", "tags", "link_chars", "link_tags", "density", "score")
+    __slots__ = ("tag", "parent", "content", "dropped", "doubtful", "comments", "chars", "tags", "link_chars", "link_tags", "density", "score")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool = False) -> None:
         self.tag, self.parent, self.dropped = tag, parent, dropped
+        # Dropped only for its name or as a form; named as comments.
+        self.doubtful = self.comments = False
         self.content: list[str | Node] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.score = 0.0
@@ -72,6 +78,7 @@ class _Tree(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("html", None)
+        self.doubtful = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body"):
@@ -84,8 +91,11 @@ class _Tree(HTMLParser):
         hidden = any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
         # A page's header is a menu; an article's own header is part of it.
         header = tag == "header" and not self._inside("article", "main")
-        dropped = tag in DROPPED or header or hidden or bool(named and tag not in ("article", "main") and NAMED.search(named))
-        node = Node(tag, self.at, dropped)
+        dropped = tag in DROPPED or header or hidden
+        doubtful = not dropped and (tag == "form" or bool(named and tag not in ("article", "main") and NAMED.search(named)))
+        node = Node(tag, self.at, dropped or doubtful)
+        node.doubtful, node.comments = doubtful, bool(named and COMMENTS.search(named))
+        self.doubtful |= doubtful
         self.at.content.append(node)
         if tag not in VOID:
             self.at = node
@@ -124,9 +134,33 @@ def parse(html: str) -> Node:
     tree = _Tree()
     tree.feed(html)
     tree.close()
+    if tree.doubtful:
+        _keep_wrappers(tree.root)
     return tree.root
 
 
+def _keep_wrappers(root: Node) -> None:
+    """Take back forms and named elements around an article or most of the text."""
+    nodes, waiting = [], [root]
+    while waiting:
+        node = waiting.pop()
+        nodes.append(node)
+        waiting.extend(x for x in node.content if isinstance(x, Node) and (x.doubtful or not x.dropped))
+    chars: dict[Node, int] = {}
+    holds: dict[Node, bool] = {}
+    for node in reversed(nodes):
+        inner = [x for x in node.content if isinstance(x, Node) and x in chars]
+        chars[node] = sum(len(SPACE.sub(" ", x).strip()) for x in node.content if isinstance(x, str)) + sum(chars[x] for x in inner)
+        holds[node] = node.tag in ("article", "main", "h1") and not node.comments or any(holds[x] for x in inner)
+    marked = any(x.tag in ("article", "main") and not x.comments for x in nodes)
+    for node in nodes:
+        if node.doubtful:
+            # Beside a very short article, one line of an advert can be most of the text.
+            wraps = not marked or any(isinstance(x, Node) and x.tag not in INLINE for x in node.content)
+            most = wraps and not node.comments and chars[node] * 2 > chars[root]
+            node.dropped = not (holds[node] or most)
+
+
 def _in_order(root: Node) -> list[Node]:
     """Nodes that are not dropped, parents first."""
     found, waiting = [], [root]

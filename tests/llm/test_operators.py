@@ -217,6 +217,16 @@ def test_main_text_leaves_page_furniture_out():
     assert main_text.main_text(None) == main_text.main_text("") == ""
 
 
+@pytest.mark.parametrize("wrapper", ['div class="page has-sidebar"', 'section id="search-history"', 'form action="/"'])
+@pytest.mark.parametrize("heading", ["<h1>Head line</h1>", "<h2>Head line</h2>"])
+def test_main_text_inside_a_form_or_named_wrapper(wrapper, heading):
+    page = f"""<body><nav><a href=1>Home</a></nav><{wrapper}>{heading}<p>First part with enough words to read.</p>
+    <p>Second part, which is long enough, too.</p><div class="share">Share this</div></{wrapper.split()[0]}>
+    <div id="comments"><article class="comment"><p>{"A long comment. " * 20}</p></article></div></body>"""
+    page = page if "h1" in heading else page.replace("A long comment. " * 20, "Nice!")
+    assert main_text.main_text(page) == "Head line\nFirst part with enough words to read.\nSecond part, which is long enough, too."
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     assert exact_dedup.exact_duplicates(none).count() == 0
