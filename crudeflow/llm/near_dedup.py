@@ -31,14 +31,22 @@ from pyspark.sql import functions as F
 from crudeflow.llm.words import hash_windows, hash_words, in_parts, mix, split_words
 from crudeflow.session import new_workspace
 
-# Small keys per side.  At a similarity of 0.85 both sides match in at least
-# one place for 99.9 % of the pairs, at 0.9 for 99.99 %.
-SIDE = 6
-
 # New leaders of a bucket in each round after the first.
 LEADERS = 12
 
 
+def side_for(percent: int) -> int:
+    """Small keys per side, so that 99.9 % of the pairs right at the threshold share a table key.
+
+    A small key of two minimum hashes agrees with the square of the similarity,
+    and both sides must agree in at least one place.
+    """
+    side = 1
+    while (1 - (1 - (percent / 100) ** 2) ** side) ** 2 < 0.999:
+        side += 1
+    return side
+
+
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """The distinct shingle hashes of each text, A-Z lower-cased.
 
@@ -228,7 +236,7 @@ def near_duplicates(
     docs: DataFrame,
     width: int = 5,
     percent: int = 80,
-    side: int = SIDE,
+    side: int | None = None,
     leaders: int = LEADERS,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -237,6 +245,7 @@ def near_duplicates(
 
     ``width`` is the number of words in a shingle.  Two documents are linked
     when their common shingles are at least ``percent`` of all their shingles.
+    ``side`` is the number of small keys per side, by default as ``percent`` needs.
 
     Returns a row for each row of ``docs``: ``doc_id``, ``n_shingles``,
     ``component_id`` (the smallest id reachable over links) and ``kept`` (the
@@ -245,6 +254,7 @@ def near_duplicates(
     null ``component_id``, and are kept.  Rows that repeat an id are one
     document and share its links.  Other columns are not read.
     """
+    side = side or side_for(percent)
     tables = _Tables(docs.sparkSession, "near-dedup")
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     sketches = tables.stored(

@@ -97,6 +97,10 @@ def test_near_duplicates(docs, texts):
     assert [found[k].n_shingles for k in range(len(texts))] == [len(x) for x in sets]
 
 
+def test_lower_thresholds_get_more_tables():
+    assert [near_dedup.side_for(percent) for percent in (80, 85)] == [8, 6]
+
+
 def test_near_duplicates_in_a_bucket_of_many_groups(spark):
     # Made-up pages of one template: pairs of near copies, which have little else in common with other pairs.
     template = " ".join(f"t{k}" for k in range(100))
