@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crudeflow.session import new_workspace
+from crudeflow.llm.stored import StoredTables
 
 # Costs of the edits; a cut-off turn that stays costs CUT_OFF more.
 RELABEL, DELETE, INSERT, CUT_OFF = 3, 4, 3, 3
@@ -122,7 +122,7 @@ def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def ordered_turns(conversations: DataFrame) -> DataFrame:
+def ordered_turns(conversations: DataFrame, tables: StoredTables) -> DataFrame:
     """The turns with their ``place`` in one order over all conversations, stored.
 
     Turns go by ``turn``, nulls first, then role and text.  A null role or text
@@ -135,9 +135,7 @@ def ordered_turns(conversations: DataFrame) -> DataFrame:
     )
     order = ["conv_id", "turn", "role", "text"]
     placed = filled.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("place", F.monotonically_increasing_id())
-    path = f"{new_workspace(conversations.sparkSession, 'conversations')}/turns"
-    placed.write.parquet(path)
-    return conversations.sparkSession.read.schema(placed.schema).parquet(path)
+    return tables.stored(placed)
 
 
 def _code(fault: Column) -> Column:
@@ -255,10 +253,8 @@ def repair_report(conversations: DataFrame) -> DataFrame:
     ``repaired_sha256`` of a conversation without turns left is that of an empty
     text.  See :func:`find_repairs` for the other columns.
     """
-    turns = ordered_turns(conversations)
-    repairs = find_repairs(turns)
-    path = f"{new_workspace(conversations.sparkSession, 'conversations')}/repairs"
-    repairs.write.parquet(path)
-    repairs = conversations.sparkSession.read.schema(repairs.schema).parquet(path)
+    tables = StoredTables(conversations.sparkSession, "conversations")
+    turns = ordered_turns(conversations, tables)
+    repairs = tables.stored(find_repairs(turns))
     joined = _with(repairs, digests(repaired_turns(turns, repairs)), "left")
     return joined.withColumn("repaired_sha256", F.coalesce("repaired_sha256", F.sha2(F.lit("").cast("binary"), 256)))
