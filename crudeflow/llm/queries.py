@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crudeflow.llm import exact_dedup, main_text, mixing, near_dedup, packing, passages, personal_data, repeated_bytes, topk, toxicity
+from crudeflow.llm import exact_dedup, main_text, mixing, near_dedup, packing, passages, personal_data, quality, repeated_bytes, topk, toxicity
 from crudeflow.session import new_workspace
 
 
@@ -25,9 +25,9 @@ def tokenizer_definition(path: str | None = None) -> str:
         return file.read()
 
 
-def _held_out() -> Column:
-    """A fifth of the documents, whose labels are kept for evaluation."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(True))
+def _held_out(parts: int = 5, part: int = 0) -> Column:
+    """One of ``parts`` shares of the documents, whose labels are kept for evaluation."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part, F.lit(True))
 
 
 def trained_lexicon(spark: SparkSession, tables_dir: str) -> toxicity.Lexicon:
@@ -48,6 +48,14 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality of each document, learned on labels outside a held-out third."""
+    held_out, docs = _held_out(3, 1), read_table(spark, tables_dir, "documents")
+    model = quality.learn_quality(quality.sample_labelled(docs, read_table(spark, tables_dir, "labels").where(~held_out)))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the copy that stays of its text."""
     return exact_dedup.exact_duplicates(read_table(spark, tables_dir, "documents"))
