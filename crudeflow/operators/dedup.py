@@ -26,8 +26,12 @@ def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 def first_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per ``keys``: the first in ``order`` (ties between exact copies
-    are harmless).  Carries ``order`` and ``columns`` (default: all)."""
+    """One row per ``keys``: the first in ``order``.  Carries ``order`` and
+    ``columns`` (default: all).
+
+    ``order`` should tell a key's rows apart, as file and line number do.  Of rows
+    that tie, any one is returned.
+    """
     return _pick(df, keys, order, columns, F.asc)
 
 

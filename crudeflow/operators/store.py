@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -22,6 +22,9 @@ from crudeflow.operators.dedup import first_rows
 # Partition column of every stored table: the load that wrote the rows.
 LOAD_BATCH = "load_batch"
 
+# Added to a table's path: its loads' counts, one row per load.
+LOAD_COUNTS = "_loads"
+
 
 @dataclass(frozen=True)
 class LoadAudit:
@@ -120,8 +123,8 @@ def insert_new_rows(batch: DataFrame, path: str, keys: Sequence[str], order: Seq
     number), replacing it, and keys are checked only against other
     batches: replaying a batch id after a failure rewrites the same rows
     instead of duplicating or losing them.  Counts come from observed metrics
-    of the single write job, so the batch is scanned once.  Returns the audit
-    and the batch id written.
+    of the single write job, so the batch is scanned once; they are stored beside
+    the table (see :func:`load_counts`).  Returns the audit and the batch id written.
 
     ``prune_on`` names a key column along which loads arrive in narrow ranges
     (a settlement date, an increasing trade id).  Only stored rows inside the
@@ -160,9 +163,17 @@ def insert_new_rows(batch: DataFrame, path: str, keys: Sequence[str], order: Seq
     valid_rows = int(counted_in.get["valid"])
     inserted = int(counted_out.get["rows"])
     audit = LoadAudit(inserted=inserted, duplicate=valid_rows - inserted, invalid=rows - valid_rows)
+    counts = spark.createDataFrame([astuple(audit)], "inserted long, duplicate long, invalid long")
+    counts.coalesce(1).write.mode("overwrite").parquet(f"{path}{LOAD_COUNTS}/{LOAD_BATCH}={batch_id}")
     return audit, batch_id
 
 
+def load_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Rows inserted, refused as duplicates and refused as invalid by every
+    :func:`insert_new_rows` into the table at ``path``; ``load_batch`` names the load."""
+    return spark.read.parquet(path + LOAD_COUNTS).select(LOAD_BATCH, "inserted", "duplicate", "invalid")
+
+
 def read_batch(spark: SparkSession, path: str, batch_id: int, schema: StructType) -> DataFrame:
     """The rows one load inserted."""
     return spark.read.parquet(path).filter(F.col(LOAD_BATCH) == batch_id).select(*schema.fieldNames())

@@ -32,9 +32,6 @@ from crudeflow.schemas import (
 CMA_MARKET = "CS"
 OUTRIGHT_MARKET = "CL"
 
-# Most ``CS`` settlements (dates times labels, about 60 B each) sent to every executor.
-MAX_BROADCAST_CMA = 1_000_000
-
 SPOT_DELIVERY_PERIOD = "Spot Price FOB"
 # Benchmark series: public market label (compared ignoring case and trailing
 # spaces) and the series name used here.
@@ -68,13 +65,13 @@ def instrument_types(settlements: DataFrame) -> DataFrame:
 
 def spot_prices(settlements: DataFrame, calendar: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Monthly rows for the contract prompt on their date, with its bid week
-    and NOS date.  Fails when a date has no later NOS date.  Columns named in
-    ``carry`` are kept after the spot columns."""
-    monthly = monthly_instruments(settlements).select(*SETTLEMENT_COLUMNS, *carry)
-    prompt = assign_prompt_month(monthly, calendar, "settlement_date", on_missing="error")
-    return prompt.filter(F.col("instrument_start") == F.col("delivery_month")).select(
-        *SPOT_COLUMNS, *carry
-    )
+    and NOS date.  Fails when a stored date has no later NOS date, whatever its
+    rows are.  Columns named in ``carry`` are kept after the spot columns."""
+    stored = settlements.select(*SETTLEMENT_COLUMNS, *carry)
+    prompt = assign_prompt_month(stored, calendar, "settlement_date", on_missing="error")
+    # The month comes first: looking it up is what fails, so no other filter may go before.
+    kept = F.when(F.col("instrument_start") == F.col("delivery_month"), is_monthly("instrument"))
+    return prompt.filter(F.coalesce(kept, F.lit(False))).select(*SPOT_COLUMNS, *carry)
 
 
 def store_spot(spot: DataFrame, path: str) -> DataFrame:
@@ -135,15 +132,14 @@ def repair_spot(gaps: DataFrame, path: str):
 
 
 def _cma_leg(settlements: DataFrame) -> DataFrame:
-    """The ``CS`` settlements, broadcast when they are few enough.
+    """The ``CS`` settlements, one row per date and label.
 
-    They hold one row per date and label, so they stay small while the other
-    markets grow; the count reads the rows of that one market only.
+    They stay small while the other markets grow; adaptive execution broadcasts
+    them once it has seen their size.
     """
-    cma = settlements.filter(F.col("market") == CMA_MARKET).select(
+    return settlements.filter(F.col("market") == CMA_MARKET).select(
         "settlement_date", "instrument", F.col("settlement_value").alias("wti_cma")
     )
-    return F.broadcast(cma) if cma.count() <= MAX_BROADCAST_CMA else cma
 
 
 def implied_from_cma(rows: DataFrame, settlements: DataFrame) -> DataFrame:
