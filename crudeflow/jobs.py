@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crudeflow.operators.store import read_batch, read_table
-from crudeflow.plans import calendars, daily, market_reports, prices, requests, settlements, trades, volumes
+from crudeflow.plans import calendars, daily, market_reports, prices, requests, settlements, sql_tables, trades, volumes
 from crudeflow.schemas import CALENDAR, HOLIDAYS, SETTLEMENTS, SPOT, TRADES
 from crudeflow.session import new_workspace
 from crudeflow.sources import read_source
@@ -310,6 +310,16 @@ def prices_with_benchmarks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prices.register_price_views(spark, _implied(spark, tables_dir), _benchmarks(spark, tables_dir))
 
 
+def stored_sql_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the database for SQL users under a new name and list what it holds."""
+    home = new_workspace(spark, "database")
+    database = home.rsplit("/", 1)[1].replace("-", "_")
+    sql_tables.create_database(spark, database, home)
+    sources = ["settlement_exports", "trade_exports", "nos_calendar", "bid_weeks", "holiday_sheet", "benchmark_quotes"]
+    sql_tables.refresh_database(spark, database, *[read_source(spark, tables_dir, name) for name in sources])
+    return sql_tables.table_sizes(spark, database)
+
+
 def discount_to_benchmarks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prices.discount_to_benchmarks(_prices_with_benchmarks(spark, tables_dir))
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crudeflow.operators.dedup import first_rows
+from crudeflow.session import new_workspace
 
 # Partition column of every stored table: the load that wrote the rows.
 LOAD_BATCH = "load_batch"
@@ -76,8 +77,21 @@ def create_tables(spark: SparkSession, root: str) -> dict[str, str]:
     return paths
 
 
+def completed(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, stored in a new folder of the shared one."""
+    path = new_workspace(df.sparkSession, "completed")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` in full with ``df`` and return it as stored."""
+    """Replace the table at ``path`` in full with ``df`` and return it as stored.
+
+    Overwriting removes the old rows first.  So where a table exists, the new rows
+    are completed elsewhere before, and a failure leaves the table as it was.
+    """
+    if read_table(df.sparkSession, path) is not None:
+        df = completed(df)
     df.withColumn(LOAD_BATCH, F.lit(0)).write.partitionBy(LOAD_BATCH).mode("overwrite").parquet(path)
     create_table(df.sparkSession, path, df.schema)  # without rows no file was written
     return df.sparkSession.read.parquet(path).select(*df.columns)

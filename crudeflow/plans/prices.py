@@ -200,26 +200,13 @@ def prices_with_benchmarks(implied: DataFrame, benchmarks: DataFrame) -> DataFra
     )
 
 
-# The view analysts query: implied prices next to both benchmarks.
-PRICES_WITH_BENCHMARKS_SQL = f"""
-SELECT i.settlement_date, i.market, i.instrument, i.differential, i.implied_price, i.wti_cma,
-       i.instrument_start, i.instrument_end, i.first_trade, i.last_trade, i.nos_date,
-       w.value AS wti_spot, b.value AS brent_spot
-FROM {IMPLIED_VIEW} i
-JOIN (SELECT price_date, value FROM {BENCHMARK_VIEW} WHERE series = 'WTI') w
-  ON w.price_date = i.settlement_date
-JOIN (SELECT price_date, value FROM {BENCHMARK_VIEW} WHERE series = 'Brent') b
-  ON b.price_date = i.settlement_date
-"""
-
-
 def register_price_views(spark: SparkSession, implied: DataFrame, benchmarks: DataFrame) -> DataFrame:
     """Drop and recreate the price views for SQL users; returns the top view."""
     for view in (PRICES_VIEW, IMPLIED_VIEW, BENCHMARK_VIEW):
         spark.catalog.dropTempView(view)
     implied.createOrReplaceTempView(IMPLIED_VIEW)
     benchmarks.createOrReplaceTempView(BENCHMARK_VIEW)
-    spark.sql(PRICES_WITH_BENCHMARKS_SQL).createOrReplaceTempView(PRICES_VIEW)
+    prices_with_benchmarks(spark.table(IMPLIED_VIEW), spark.table(BENCHMARK_VIEW)).createOrReplaceTempView(PRICES_VIEW)
     return spark.table(PRICES_VIEW)
 
 
