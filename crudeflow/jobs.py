@@ -278,6 +278,14 @@ def forward_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market_reports.forward_curve(_settlements(spark, tables_dir), _calendar(spark, tables_dir))
 
 
+def trade_vs_last_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market_reports.trade_vs_last_settlement(_trades(spark, tables_dir), _settlement_exports(spark, tables_dir))
+
+
+def continuous_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prices.continuous_prices(_settlements(spark, tables_dir), _calendar(spark, tables_dir))
+
+
 def settlement_vs_traded_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market_reports.settlement_vs_traded_price(
         _settlements(spark, tables_dir), _trades(spark, tables_dir)
@@ -435,6 +443,10 @@ def trailing_monthly_volumes(spark: SparkSession, tables_dir: str,
     return volumes.monthly_volumes(recent, by_market=True)
 
 
+def delivery_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return volumes.delivery_schedule(_trades(spark, tables_dir))
+
+
 def volume_totals_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return volumes.volume_totals_check(_trades(spark, tables_dir))
 

@@ -1,6 +1,6 @@
 """Reusable DataFrame operators."""
 
-from crudeflow.operators.asof import assign_prompt_month, prompt_day_map
+from crudeflow.operators.asof import assign_prompt_month, last_known, prompt_day_map
 from crudeflow.operators.dedup import first_rows, last_rows
 from crudeflow.operators.spine import date_spine, missing_dates
 from crudeflow.operators.store import (
@@ -25,6 +25,7 @@ __all__ = [
     "first_rows",
     "high_water_mark",
     "insert_new_rows",
+    "last_known",
     "last_rows",
     "missing_dates",
     "prompt_day_map",

@@ -13,6 +13,7 @@ it is broadcast.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,3 +81,31 @@ def assign_prompt_month(df: DataFrame, calendar: DataFrame, date_col: str = "set
             ).otherwise(value)
         out.append(value.alias(c))
     return joined.select(*df.columns, *out)
+
+
+def last_known(events: DataFrame, facts: DataFrame, keys: Sequence[str], at: str, known_at: str,
+               rank: Sequence[str], carry: Sequence[str] = (), unit: str = "DAY") -> DataFrame:
+    """Each event with the highest ranking fact of its keys known at its time.
+
+    A fact counts from its time ``known_at`` on, for events at ``at`` or later; the
+    greatest ``rank`` wins.  ``known`` holds its rank and ``carry`` columns, or is
+    null.  Keys compare exactly, and an event without a key or time has none.
+
+    Both tables may be large.  Time is cut into slices of ``unit``, and each slice
+    of a key is searched by itself: it starts with the best fact of the earlier
+    slices, which come from one row per key and slice.  So no task holds all events
+    or facts of a key.
+    """
+    fact, event = F.struct(*rank, *carry), F.struct(*events.columns)
+    known_rows = facts.select(*keys, F.col(known_at).alias("_at"), F.lit(1).alias("_kind"), fact.alias("_fact"))
+    event_rows = events.select(*keys, F.col(at).alias("_at"), F.lit(2).alias("_kind"), event.alias("_event"))
+    both = known_rows.unionByName(event_rows, allowMissingColumns=True)
+    both = both.withColumn("_slice", F.date_trunc(unit, "_at"))
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = both.groupBy(*keys, "_slice").agg(F.max("_fact").alias("_fact"))
+    carried = slices.withColumn("_fact", F.max("_fact").over(earlier)).filter(F.col("_fact").isNotNull())
+    rows = both.unionByName(carried.withColumn("_kind", F.lit(0)), allowMissingColumns=True)
+    # A slice starts with what was carried; facts go before events at the same time.
+    so_far = Window.partitionBy(*keys, "_slice").orderBy((F.col("_kind") > 0), "_at", "_kind")
+    known = F.max("_fact").over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return rows.withColumn("known", known).filter(F.col("_kind") == 2).select("_event.*", "known")

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crudeflow.operators import assign_prompt_month
+from crudeflow.operators import assign_prompt_month, last_known
 from crudeflow.plans.calendars import PROMPT_MONTH_BY_DATE_SQL
 from crudeflow.plans.prices import (
     CMA_MARKET,
@@ -16,9 +16,10 @@ from crudeflow.plans.prices import (
     implied_from_cma,
     monthly_instruments,
 )
-from crudeflow.plans.settlements import STORED_SETTLEMENTS_SQL
+from crudeflow.plans.settlements import RANKED_SETTLEMENTS_SQL, STORED_SETTLEMENTS_SQL, with_settlement_types
 from crudeflow.plans.trades import STORED_TRADES_SQL
 from crudeflow.plans.volumes import BARRELS_PER_DAY_SQL, MONTHLY_VOLUMES_BY_MARKET_SQL, barrels_per_day
+from crudeflow.schemas import SETTLEMENT_LOAD_ORDER
 
 # How the exchange marks a price quoted as a differential to the CMA.
 DIFFERENTIAL_INDEX = "CMA"
@@ -69,6 +70,28 @@ def discount_dollar_impact(monthly_volumes: DataFrame, differentials: DataFrame)
     )
 
 
+def trade_vs_last_settlement(trades: DataFrame, settlement_exports: DataFrame) -> DataFrame:
+    """Each trade next to the settlement of its contract known when it was made.
+
+    Every valid export line counts from the time it landed.  The newest settlement
+    date wins, and for that date the last line loaded by then, so a revised price
+    replaces the first one and a late file for an old day replaces nothing.
+    ``difference`` is null where the trade is quoted differently from the
+    settlement: outright for the US markets, against the CMA for all others.
+    """
+    lines = with_settlement_types(settlement_exports).filter("valid")
+    rank = ["settlement_date", *SETTLEMENT_LOAD_ORDER]
+    sides = trades.select("ref_no", "market", "instrument", "traded_at", "price", "price_index")
+    found = last_known(sides, lines, ["market", "instrument"], "traded_at", "landed_at", rank, ["settlement_value"])
+    outright = F.col("market").isin(CMA_MARKET, OUTRIGHT_MARKET)
+    alike = F.when(outright, F.col("price_index").isNull()).otherwise(F.col("price_index") == DIFFERENTIAL_INDEX)
+    value = F.col("known.settlement_value")
+    return found.select(
+        "ref_no", "market", "instrument", "traded_at", "price", "known.settlement_date", "known.landed_at",
+        value.alias("settlement_value"), F.when(alike, F.round(F.col("price") - value.cast("double"), 6)).alias("difference"),
+    )
+
+
 def settlement_vs_traded_price(settlements: DataFrame, trades: DataFrame) -> DataFrame:
     """Each settlement next to the rate-weighted price at which its contract
     traded that day.
@@ -148,3 +171,18 @@ WHERE t.price IS NOT NULL AND r.bbl_per_day > 0
   AND CASE WHEN s.market IN ('CS', 'CL') THEN t.price_index IS NULL ELSE t.price_index = 'CMA' END
 GROUP BY s.settlement_date, s.market, s.instrument
 """
+
+TRADE_VS_LAST_SETTLEMENT_SQL = f"""
+WITH known AS (
+  SELECT ref_no, arg_max(r, (r.settlement_date, r.landed_at, r.export_file, r.line_no)) AS r
+  FROM ({STORED_TRADES_SQL}) t
+  JOIN ({RANKED_SETTLEMENTS_SQL}) r
+    ON r.market = t.market AND r.instrument = t.instrument AND r.landed_at <= t.traded_at
+  GROUP BY ref_no
+)
+SELECT ref_no, market, instrument, traded_at, price, r.settlement_date AS settlement_date, r.landed_at AS landed_at,
+       r.settlement_value AS settlement_value,
+       CASE WHEN CASE WHEN market IN ('CS', 'CL') THEN price_index IS NULL ELSE price_index = 'CMA' END
+            THEN round(price - CAST(r.settlement_value AS DOUBLE), 6) END AS difference
+FROM ({STORED_TRADES_SQL}) t LEFT JOIN known USING (ref_no)
+"""

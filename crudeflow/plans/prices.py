@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from crudeflow.functions import classify_instrument, is_monthly
 from crudeflow.operators import assign_prompt_month
 from crudeflow.operators.store import append_after_high_water, insert_new_rows, read_table, replace_table
-from crudeflow.plans.calendars import build_calendar
+from crudeflow.plans.calendars import build_calendar, prompt_month_by_date
 from crudeflow.plans.settlements import stored_settlements
 from crudeflow.sources import read_bid_weeks, read_calendar_sheet, read_settlement_files, refused_files
 from crudeflow.schemas import (
@@ -249,6 +249,36 @@ def benchmark_missing_days(implied: DataFrame, benchmarks: DataFrame) -> DataFra
     )
 
 
+def continuous_prices(settlements: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each market's prompt-month prices as one series without jumps at the rolls.
+
+    The gap of a roll is what the new month costs more than the old one on the last
+    day before it, or on the first day after it when it had no price before.  Gaps
+    are added to all earlier prices, so the prices since the last roll stand.
+    Several quotes of one month count with their mean.  Fails when a stored date has
+    no later notice-of-shipments date.
+    """
+    quoted = monthly_instruments(settlements).filter(F.col("settlement_value").isNotNull() & F.col("instrument_start").isNotNull())
+    mean = (F.sum("settlement_value").cast("double") / F.count("*")).alias("price")
+    months = quoted.groupBy("settlement_date", "market", "instrument_start").agg(mean)
+    # One row per market and day, with the prices of its few dozen months.
+    curve = months.groupBy("settlement_date", "market").agg(
+        F.map_from_entries(F.collect_list(F.struct("instrument_start", "price"))).alias("by_month")
+    )
+    prompt = prompt_month_by_date(settlements, calendar).select("settlement_date", "delivery_month")
+    series = curve.join(prompt, "settlement_date").withColumn("price", F.try_element_at("by_month", F.col("delivery_month")))
+    days = Window.partitionBy("market").orderBy("settlement_date")
+    new_month = F.lead("delivery_month").over(days)
+    new_price = F.coalesce(F.try_element_at("by_month", new_month), F.lead("price").over(days))
+    gap = F.when(new_month != F.col("delivery_month"), new_price - F.col("price")).otherwise(0.0)
+    rolled = series.filter(F.col("price").isNotNull()).withColumn("gap", F.coalesce(gap, F.lit(0.0)))
+    later = F.sum("gap").over(days.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    return rolled.select(
+        "settlement_date", "market", "delivery_month", F.round("price", 9).alias("price"),
+        F.round(F.col("price") + later, 9).alias("adjusted_price"),
+    )
+
+
 def read_spot(spark: SparkSession, path: str) -> DataFrame | None:
     return read_table(spark, path, SPOT)
 
@@ -429,3 +459,26 @@ SPOT_ROLL_REPORT_SQL = _PRICE_SQL["spot_roll_report"]
 DISCOUNT_TO_BENCHMARKS_SQL = _PRICE_SQL["discount_to_benchmarks"]
 BENCHMARK_MISSING_DAYS_SQL = _PRICE_SQL["benchmark_missing_days"]
 INSTRUMENT_TYPES_SQL = _PRICE_SQL["instrument_types"]
+
+
+def _continuous_prices_sql() -> str:
+    from crudeflow.plans.calendars import PROMPT_MONTH_BY_DATE_SQL
+
+    return f"""
+WITH m AS (SELECT settlement_date, market, instrument_start AS month, avg(CAST(settlement_value AS DOUBLE)) AS price
+           FROM ({MONTHLY_INSTRUMENTS_SQL}) x WHERE settlement_value IS NOT NULL GROUP BY ALL),
+     s AS (SELECT m.settlement_date, market, delivery_month, price
+           FROM m JOIN ({PROMPT_MONTH_BY_DATE_SQL}) p ON p.settlement_date = m.settlement_date AND p.delivery_month = m.month),
+     n AS (SELECT *, lead(delivery_month) OVER w AS new_month, lead(price) OVER w AS new_price
+           FROM s WINDOW w AS (PARTITION BY market ORDER BY settlement_date)),
+     g AS (SELECT n.settlement_date, n.market, coalesce(m.price, n.new_price) - n.price AS gap
+           FROM n LEFT JOIN m ON m.settlement_date = n.settlement_date AND m.market = n.market AND m.month = n.new_month
+           WHERE n.new_month <> n.delivery_month)
+SELECT settlement_date, market, delivery_month, round(price, 9) AS price,
+       round(price + coalesce((SELECT sum(gap) FROM g WHERE g.market = s.market AND g.settlement_date >= s.settlement_date), 0), 9)
+         AS adjusted_price
+FROM s
+"""
+
+
+CONTINUOUS_PRICES_SQL = _continuous_prices_sql()

@@ -11,7 +11,7 @@ reduced before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crudeflow.functions import (
@@ -25,9 +25,11 @@ from crudeflow.functions import (
     volume_reject_reason,
 )
 from crudeflow.functions.volumes import BARRELS_PER_CUBIC_METRE
-from crudeflow.plans.trades import STORED_TRADES_SQL, TRAILING_TRADES_SQL
+from crudeflow.plans.trades import RANKED_TRADES_SQL, STORED_TRADES_SQL, TRAILING_TRADES_SQL
 
 ALL_MARKETS = "All Markets"
+# Daily rates where sums must not depend on the order of rows.
+EXACT_RATE = "decimal(38,12)"
 RATE_UNITS = "bbls per day"
 REPORT_COLUMNS = ["contract_period", "month", "year", "market", "units", "volume"]
 
@@ -101,6 +103,39 @@ def monthly_volumes(trades: DataFrame, by_market: bool = True, inclusive: bool =
     return volume_report(per_month)
 
 
+def delivery_schedule(trades: DataFrame) -> DataFrame:
+    """Barrels due on each calendar day in each market, and the trades behind them.
+
+    A trade delivers its daily rate after ``start_date`` up to ``end_date``.  Only
+    the changes at both ends are listed.  They are summed by market and day, and
+    running sums over those days, of which there are no more than the calendar has,
+    give each stretch between two changes.  Rates are summed as decimals, so that
+    what a trade adds is taken away in full.
+    """
+    delivering = barrels_per_day(trades).filter(
+        F.col("bbl_per_day").isNotNull() & F.col("instrument").isNotNull() & F.col("market").isNotNull()
+        & (F.col("end_date") > F.col("start_date"))
+    )
+    # Partial sums per contract period before its two ends are listed.
+    periods = delivering.groupBy("market", "start_date", "end_date").agg(
+        F.sum(F.col("bbl_per_day").cast(EXACT_RATE)).cast(EXACT_RATE).alias("rate"), F.count("*").alias("n")
+    )
+    ends = F.array(
+        F.struct(F.date_add("start_date", 1).alias("day"), F.col("rate"), F.col("n")),
+        F.struct(F.date_add("end_date", 1).alias("day"), (-F.col("rate")).alias("rate"), (-F.col("n")).alias("n")),
+    )
+    changes = periods.select("market", F.inline(ends)).groupBy("market", "day").agg(F.sum("rate").alias("rate"), F.sum("n").alias("n"))
+    days = Window.partitionBy("market").orderBy("day")
+    so_far = days.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stretches = changes.select(
+        "market", "day", F.date_sub(F.lead("day").over(days), 1).alias("last"),
+        F.sum("rate").over(so_far).cast("double").alias("barrels"), F.sum("n").over(so_far).alias("trades"),
+    )
+    return stretches.filter("trades > 0").select(
+        F.explode(F.sequence("day", "last")).alias("delivery_date"), "market", "barrels", "trades"
+    )
+
+
 def volume_report(per_month: DataFrame) -> DataFrame:
     """Report columns: ``'(M, yyyy)'`` period, month, year, market, units, volume."""
     d = F.col("delivery_month")
@@ -402,3 +437,30 @@ FROM g
 
 
 BID_WINDOW_INDEX_FROM_TRADES_SQL = _bid_window_index_sql()
+
+# Every delivery day of every trade, one by one.
+DELIVERY_SCHEDULE_SQL = f"""
+SELECT CAST(day AS DATE) AS delivery_date, market, sum(bbl_per_day) AS barrels, count(*) AS trades
+FROM (SELECT market, bbl_per_day,
+             unnest(generate_series(start_date + INTERVAL 1 DAY, CAST(end_date AS TIMESTAMP), INTERVAL 1 DAY)) AS day
+      FROM ({_rated_trades_sql()}) r
+      WHERE bbl_per_day IS NOT NULL AND instrument IS NOT NULL AND market IS NOT NULL AND end_date > start_date)
+GROUP BY day, market
+"""
+
+
+def _amended_volumes_sql() -> str:
+    last = RANKED_TRADES_SQL.replace("downloaded_at, export_file, row_no", "downloaded_at DESC, export_file DESC, row_no DESC")
+
+    def monthly(ranked: str) -> str:
+        versions = f"SELECT * FROM ({ranked}) v WHERE pos = 1"
+        return _monthly_report_sql(_rated_trades_sql(trades_sql=versions), by_market=True)
+
+    return f"""
+SELECT make_date(year, month, 1) AS delivery_month, market,
+       round(coalesce(f.volume, 0), 6) AS first_volume, round(coalesce(l.volume, 0), 6) AS current_volume
+FROM ({monthly(RANKED_TRADES_SQL)}) f FULL JOIN ({monthly(last)}) l USING (year, month, market)
+"""
+
+
+AMENDED_MONTHLY_VOLUMES_SQL = _amended_volumes_sql()

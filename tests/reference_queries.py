@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from crudeflow import jobs
-from crudeflow.plans import calendars, market_reports, prices, requests, settlements, trades, volumes
+from crudeflow.plans import calendars, market_reports, prices, requests, settlements, sql_tables, trades, volumes
 
 WITH_SQL = {
     "bid_weeks_parsed": (jobs.bid_weeks_parsed, calendars.BID_WEEKS_PARSED_SQL),
@@ -64,6 +64,10 @@ WITH_SQL = {
         jobs.bid_window_index_from_trades, volumes.BID_WINDOW_INDEX_FROM_TRADES_SQL),
     "spot_roll_report": (jobs.spot_roll_report, prices.SPOT_ROLL_REPORT_SQL),
     "settlement_market_gaps": (jobs.settlement_market_gaps, settlements.SETTLEMENT_MARKET_GAPS_SQL),
+    "trade_vs_last_settlement": (jobs.trade_vs_last_settlement, market_reports.TRADE_VS_LAST_SETTLEMENT_SQL),
+    "delivery_schedule": (jobs.delivery_schedule, volumes.DELIVERY_SCHEDULE_SQL),
+    "continuous_prices": (jobs.continuous_prices, prices.CONTINUOUS_PRICES_SQL),
+    "stored_sql_tables": (jobs.stored_sql_tables, sql_tables.STORED_SQL_TABLES_SQL),
     "forward_curve": (jobs.forward_curve, market_reports.FORWARD_CURVE_SQL),
     "discount_dollar_impact": (jobs.discount_dollar_impact, market_reports.DISCOUNT_DOLLAR_IMPACT_SQL),
     "settlement_price_history": (jobs.settlement_price_history, settlements.SETTLEMENT_PRICE_HISTORY_SQL),
