@@ -11,11 +11,10 @@ Documents with equal shingle sets are one class from the start.  In every
 table bucket all members are first compared with one leader, the member whose
 keys are most common: of edited copies, that is one close to their original.
 This joins most groups, and a bucket that is one group needs no more
-comparisons.  In the others new leaders follow until all members have led or a
-round finds no new link.  Members that have not led by then are compared where
-they share one of their rarest shingles, as every similar pair does; so no pair
-that shares a bucket is missed, and few others are looked at.  Every link is
-confirmed on the full shingle sets.
+comparisons.  In the others a few more leaders follow.  Members of buckets that
+still hold several groups are then compared where they share one of their rarest
+shingles, as every similar pair does; so no pair that shares a bucket is missed,
+and few others are looked at.  Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -31,8 +30,8 @@ from pyspark.sql import functions as F
 from crudeflow.llm.words import hash_windows, hash_words, in_parts, mix, split_words
 from crudeflow.session import new_workspace
 
-# New leaders of a bucket in each round after the first.
-LEADERS = 12
+# Leaders of a bucket that still holds several groups after its first leader met all members.
+LEADERS = 3
 
 
 def side_for(percent: int) -> int:
@@ -162,9 +161,9 @@ def _buckets(classes: DataFrame, side: int) -> DataFrame:
     return own.select("node", "n_shingles", "weight", F.explode(tensor).alias("bucket"))
 
 
-def _alike(percent: int) -> Column:
+def _alike(percent: int, n_leader: Column | str = "n_leader") -> Column:
     """Whether the set sizes allow a link between a node and its leader."""
-    return F.least("n_shingles", "n_leader") * 100 >= F.greatest("n_shingles", "n_leader") * percent
+    return F.least("n_shingles", n_leader) * 100 >= F.greatest("n_shingles", n_leader) * percent
 
 
 def _pairs(met: DataFrame) -> DataFrame:
@@ -184,6 +183,19 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _met_leaders(members: DataFrame, leaders: int, percent: int) -> DataFrame:
+    """``node`` and ``leader``: each member with the first ``leaders`` of its buckets
+    that belong to other groups.  It meets a leader once, however many buckets they share."""
+    turn = Window.partitionBy("bucket").orderBy(F.desc("weight"), F.xxhash64("node"), "node")
+    leader = F.struct(F.col("node").alias("leader"), F.col("n_shingles").alias("n_leader"), F.col("component").alias("led"))
+    chosen = members.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= leaders)
+    chosen = chosen.groupBy("bucket").agg(F.collect_list(leader).alias("leaders"))
+    met = members.join(chosen, "bucket").groupBy("node", "n_shingles", "component")
+    met = met.agg(F.array_distinct(F.flatten(F.collect_list("leaders"))).alias("leaders"))
+    worth = F.filter("leaders", lambda x: (x["led"] != F.col("component")) & _alike(percent, x["n_leader"]))
+    return met.select("node", F.inline(worth))
+
+
 def _open_buckets(buckets: DataFrame, groups: DataFrame | None) -> DataFrame:
     """Members of the buckets that hold several groups, with their ``component``."""
     placed = buckets.where("members > 2").select("bucket", "node", "n_shingles", "weight")
@@ -277,36 +289,17 @@ def near_duplicates(
     sets = tables.stored(texts.mapInArrow(_sets(width), "node long, shingles array<long>"))
 
     pairs = tables.stored(_pairs(buckets.where((F.col("node") != F.col("leader")) & _alike(percent))))
-    links, groups, led = tables.stored(_confirmed(pairs, sets, percent)), None, None
+    links, groups = tables.stored(_confirmed(pairs, sets, percent)), None
     if not links.isEmpty():
         groups = connected(links, tables)
-    while True:
-        open_ = tables.stored(_open_buckets(buckets, groups))
-        waiting = open_ if led is None else open_.join(led, ["bucket", "node"], "left_anti")
-        turn = Window.partitionBy("bucket").orderBy(F.desc("weight"), F.xxhash64("node"), "node")
-        leader = F.struct(F.col("node").alias("leader"), F.col("n_shingles").alias("n_leader"), F.col("component").alias("led"))
-        lead = tables.stored(
-            waiting.withColumn("turn", F.row_number().over(turn))
-            .where(F.col("turn") <= leaders)
-            .groupBy("bucket")
-            .agg(F.collect_list(leader).alias("leaders"))
-        )
-        if lead.isEmpty():
-            break
-        chosen = lead.select("bucket", F.explode("leaders.leader").alias("node"))
-        led = chosen if led is None else led.unionByName(chosen)
-        # A member meets a leader once, however many buckets they share.
-        met = open_.join(lead, "bucket").groupBy("node", "n_shingles", "component")
-        met = met.agg(F.array_distinct(F.flatten(F.collect_list("leaders"))).alias("leaders")).select("*", F.inline("leaders"))
-        pairs = tables.stored(_pairs(met.where((F.col("component") != F.col("led")) & _alike(percent))))
-        found = tables.stored(_confirmed(pairs, sets, percent))
-        if found.isEmpty():
-            break
+    # A few leaders more join most of what one leader left apart.
+    pairs = tables.stored(_pairs(_met_leaders(tables.stored(_open_buckets(buckets, groups)), leaders, percent)))
+    found = tables.stored(_confirmed(pairs, sets, percent))
+    if not found.isEmpty():
         links = links.unionByName(found)
         groups = connected(links, tables)
-    # Leaders have met all members of their buckets; the others have yet to meet each other.
-    rest = open_ if led is None else open_.join(led, ["bucket", "node"], "left_anti")
-    rest = tables.stored(_several_groups(rest))
+    # Buckets that are one group by now need no more comparisons; the others make every one that can matter.
+    rest = tables.stored(_open_buckets(buckets, groups))
     if not rest.isEmpty():
         pairs = tables.stored(_sharing_rare_shingles(rest, sets, percent, tables))
         found = tables.stored(_confirmed(pairs, sets, percent))
