@@ -21,8 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Distinct words kept per worker; when full, the cache starts afresh.
-CACHED_WORDS = 800_000
+# Distinct words kept per worker, about 15 MB; when full, the cache starts afresh.
+CACHED_WORDS = 100_000
 
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, "
@@ -44,7 +44,7 @@ class WordIds:
     def _encode(self, word: str) -> bytes:
         # A word of one to many letters is a single unit for the model.
         if word.isalpha() and word.isascii():
-            ids = [token.id for token in self._tokenizer.model.tokenize(word)]
+            ids = [token.id for token in self._tokenizer.model.tokenize(word.lower())]
         elif word.isalpha():
             plain = "".join(c.lower() for c in unicodedata.normalize("NFC", word))
             if not plain.isalpha():
@@ -64,7 +64,8 @@ class WordIds:
         for word in words:
             ids = known.get(word)
             if ids is None:
-                if word[-1:] in (".", ",") and word[:-1].isalpha():
+                # Some letters turn into a letter and a mark, which goes with the sign after it.
+                if word[-1:] in (".", ",") and word[:-1].isalpha() and word[:-1].lower().isalpha():
                     ids = b"".join(self([word[:-1], word[-1]]))
                 else:
                     ids = self._encode(word)
@@ -72,6 +73,9 @@ class WordIds:
             out.append(ids)
         return out
 
+    def forget(self) -> None:
+        self._known.clear()
+
 
 @lru_cache(maxsize=2)
 def _word_ids(tokenizer_json: str) -> WordIds:
@@ -86,7 +90,7 @@ def binary_lengths(n_tokens: int, longest: int) -> list[int]:
 
 def token_bytes(texts: pa.Array, word_ids: WordIds) -> Iterator[bytes]:
     """Token ids of each text, as little-endian 32-bit bytes."""
-    words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
     distinct = words.flatten().dictionary_encode()
     ids = pa.array(word_ids(distinct.dictionary.to_pylist()), pa.large_binary()).take(distinct.indices)
     ends = np.frombuffer(ids.buffers()[1], np.int64, len(ids) + 1, ids.offset * 8) if len(ids) else np.zeros(1, np.int64)
@@ -137,6 +141,8 @@ def power_of_two_pieces(
                 [pa.array(values, kind) for values, kind in zip(columns, types)],
                 ["doc_id", "start", "length", "ids", "doc_tokens"],
             )
+        # Workers outlive the task: leave their memory to the next one.
+        word_ids.forget()
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     pieces = rows.mapInArrow(cut, "doc_id long, start long, length long, ids binary, doc_tokens long")
