@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -36,13 +37,32 @@ DROPPED = frozenset(
     "svg template textarea title".split()
 )
 
-# Words in an element's class, id or role that mark it as no part of an article.
-NAMED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|"
+# Words that name an element as no part of an article, and those that only say how it is laid out.
+FURNITURE = re.compile(
+    r"ads?|advert\w*|adsense|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|"
     r"disqus|footer|gdpr|masthead|menu|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|"
-    r"replies|respond|search|share|sharing|sidebar|skip|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_\d-])",
+    r"replies|respond|search|share|sharing|sidebar|skip|social|sponsor\w*|subscribe|toolbar|widget",
     re.IGNORECASE,
 )
+LAYOUT = re.compile(
+    r"(?:area|articles|bar|block|bottom|box|buttons?|container|content|form|group|icons|inner|items?|left|links?|list|"
+    r"main|media|message|outer|panel|posts|right|row|section|signup|site|slot|stories|thread|to|top|unit|wrap|wrapper)?",
+    re.IGNORECASE,
+)
+
+
+@lru_cache(maxsize=10_000)
+def is_furniture(named: str) -> bool:
+    """Whether a class, id or role names page furniture as a whole.
+
+    ``share-buttons`` does; ``share-price`` may well be part of an article.
+    """
+    for name in named.split():
+        words = re.split(r"[\d_-]+", name)
+        if any(map(FURNITURE.fullmatch, words)) and all(FURNITURE.fullmatch(word) or LAYOUT.fullmatch(word) for word in words):
+            return True
+    return False
+
 
 # A comment section can be longer than the article, and its comments can be article elements.
 COMMENTS = re.compile(r"(?:^|\s)(?:comments?|disqus|repl(?:y|ies)|respond)(?=$|[\s_\d-])", re.IGNORECASE)
@@ -92,7 +112,7 @@ class _Tree(HTMLParser):
         # A page's header is a menu; an article's own header is part of it.
         header = tag == "header" and not self._inside("article", "main")
         dropped = tag in DROPPED or header or hidden
-        doubtful = not dropped and (tag == "form" or bool(named and tag not in ("article", "main") and NAMED.search(named)))
+        doubtful = not dropped and (tag == "form" or tag not in ("article", "main") and is_furniture(named))
         node = Node(tag, self.at, dropped or doubtful)
         node.doubtful, node.comments = doubtful, bool(named and COMMENTS.search(named))
         self.doubtful |= doubtful

@@ -13,6 +13,7 @@ lengths of the parts give the positions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -20,9 +21,11 @@ from pyspark.sql import functions as F
 
 from crudeflow.session import new_workspace
 
-EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
-ADDRESS = r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
-CARD = r"[0-9]+(?:[\x20-][0-9]+)*"
+# Repetitions that never give back what they took, and that start only where a run
+# of their characters does, so that long runs neither fill the stack nor are read again.
+EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+ADDRESS = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
+CARD = r"[0-9]++(?:[\x20-][0-9]++)*+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
 NO_SPANS = "cast(array() as array<struct<kind:string,start:int,end:int,value:string>>)"
@@ -68,8 +71,8 @@ def _digits(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
 
 
-def _spans(text: Column, pattern: str, kind: str) -> Column:
-    """All leftmost matches of a pattern with their code point positions."""
+def _spans(text: Column, pattern: str, kind: str, valid: Callable[[Column], Column] = lambda found: F.lit(True)) -> Column:
+    """All leftmost matches of a pattern that are ``valid``, with their code point positions."""
     # Each match with the text between it and the match before.
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("between"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
     nothing = F.struct(F.lit(0).alias("at"), F.expr(NO_SPANS).alias("spans"))
@@ -78,9 +81,11 @@ def _spans(text: Column, pattern: str, kind: str) -> Column:
         start = state["at"] + F.length(pair["between"])
         end = start + F.coalesce(F.length(pair["found"]), F.lit(0))
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), pair["found"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        # Refused matches can be many, and adding a span copies those before it.
+        kept = pair["found"].isNotNull() & valid(pair["found"])
+        return F.struct(end.alias("at"), F.when(kept, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
-    return F.filter(F.aggregate(pairs, nothing, step)["spans"], lambda span: span["value"].isNotNull())
+    return F.aggregate(pairs, nothing, step)["spans"]
 
 
 def strict_spans(text: Column) -> Column:
@@ -91,14 +96,14 @@ def strict_spans(text: Column) -> Column:
     none = F.expr(NO_SPANS)
     has_digits = text.rlike("[0-9]")
     low = lambda part: (F.length(F.ltrim(part, F.lit("0"))) <= 3) & (F.right(part, F.lit(3)).cast("int") <= 255)
-    octets = lambda x: F.forall(F.split(x["value"], r"\."), low)
-    card = lambda x: F.length(_digits(x["value"])).between(12, 19) & luhn(_digits(x["value"]))
-    phone = lambda x: F.length(_digits(x["value"])).between(9, 15)
+    octets = lambda found: F.forall(F.split(found, r"\."), low)
+    card = lambda found: F.when(F.length(_digits(found)).between(12, 19), luhn(_digits(found))).otherwise(F.lit(False))
+    phone = lambda found: F.length(_digits(found)).between(9, 15)
     return F.concat(
         F.when(F.contains(text, F.lit("@")), _spans(text, EMAIL, "email")).otherwise(none),
-        F.when(text.rlike(r"[0-9]\.[0-9]"), F.filter(_spans(text, ADDRESS, "ip"), octets)).otherwise(none),
-        F.when(has_digits, F.filter(_spans(text, CARD, "card"), card)).otherwise(none),
-        F.when(F.contains(text, F.lit("+")), F.filter(_spans(text, PHONE, "phone"), phone)).otherwise(none),
+        F.when(text.rlike(r"[0-9]\.[0-9]"), _spans(text, ADDRESS, "ip", octets)).otherwise(none),
+        F.when(has_digits, _spans(text, CARD, "card", card)).otherwise(none),
+        F.when(F.contains(text, F.lit("+")), _spans(text, PHONE, "phone", phone)).otherwise(none),
     )
 
 
