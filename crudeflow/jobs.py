@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crudeflow.operators.store import read_batch, read_table
-from crudeflow.plans import calendars, daily, market_reports, prices, requests, settlements, sql_tables, trades, volumes
+from crudeflow.plans import calendars, daily, market_reports, price_quantiles, prices, requests, settlements, sql_tables, trades, volumes
 from crudeflow.schemas import CALENDAR, HOLIDAYS, SETTLEMENTS, SPOT, TRADES
 from crudeflow.session import new_workspace
 from crudeflow.sources import read_source
@@ -204,6 +204,10 @@ def settlement_market_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return settlements.settlement_market_gaps(_settlements(spark, tables_dir))
 
 
+def settlement_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return settlements.settlement_outliers(_settlements(spark, tables_dir))
+
+
 def settlement_high_water(spark: SparkSession, tables_dir: str) -> DataFrame:
     return settlements.settlement_high_water(_settlements(spark, tables_dir))
 
@@ -332,6 +336,10 @@ def discount_to_benchmarks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prices.discount_to_benchmarks(_prices_with_benchmarks(spark, tables_dir))
 
 
+def differential_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market_reports.differential_drivers(_prices_with_benchmarks(spark, tables_dir))
+
+
 def market_month_differentials(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prices.market_month_differentials(_implied(spark, tables_dir))
 
@@ -447,6 +455,20 @@ def delivery_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
     return volumes.delivery_schedule(_trades(spark, tables_dir))
 
 
+def trading_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return volumes.trading_sessions(_trades(spark, tables_dir))
+
+
+def traded_price_quantiles(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = DEFAULT_MERGE_CUTOFF) -> DataFrame:
+    """Load the exports in two runs, at ``cutoff``, and report from the stored summaries."""
+    workspace, exports = new_workspace(spark, "price-quantiles"), _trade_exports(spark, tables_dir)
+    before = F.col("downloaded_at") < F.lit(cutoff)
+    for part in (exports.filter(before), exports.filter(~before)):
+        audit = price_quantiles.load_with_summaries(part, f"{workspace}/trades", f"{workspace}/summaries")
+        log.info("trades loaded and summarised: %s", audit)
+    return price_quantiles.price_quantiles(spark, f"{workspace}/summaries")
+
+
 def volume_totals_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return volumes.volume_totals_check(_trades(spark, tables_dir))
 

@@ -92,6 +92,39 @@ def trade_vs_last_settlement(trades: DataFrame, settlement_exports: DataFrame) -
     )
 
 
+def differential_drivers(prices: DataFrame) -> DataFrame:
+    """How each market's differential moves with WTI and with Brent's gap over it.
+
+    Least squares on the rows of ``prices_with_benchmarks``, solved from variances
+    and covariances, which combine from partial sums.  The fit is null with fewer
+    than three observations, or when the benchmarks do not tell both effects apart.
+    """
+    known = prices.select(
+        "market", F.col("differential").cast("double").alias("y"), F.col("wti_spot").alias("x"),
+        (F.col("brent_spot") - F.col("wti_spot")).alias("g"),
+    ).filter("y IS NOT NULL AND x IS NOT NULL AND g IS NOT NULL")
+    pairs = ["xx", "xg", "gg", "xy", "gy", "yy"]
+    sums = known.groupBy("market").agg(
+        F.count("*").alias("observations"), *[F.avg(c).alias(f"mean_{c}") for c in "xgy"],
+        *[F.covar_pop(*pair).alias(pair) for pair in pairs],
+    )
+    xx, xg, gg, xy, gy, yy = map(F.col, pairs)
+    # Rounding leaves a little where the exact variance or determinant is zero.
+    least = (xx + F.col("mean_x") * F.col("mean_x")) * 1e-18
+    determinant = xx * gg - xg * xg
+    single = (F.col("observations") >= 3) & (xx > least) & (gg > least) & (determinant > xx * gg * 1e-10)
+    fitted = sums.withColumns({
+        "wti_effect": F.when(single, (gg * xy - xg * gy) / determinant),
+        "gap_effect": F.when(single, (xx * gy - xg * xy) / determinant),
+    })
+    wti_effect, gap_effect = F.col("wti_effect"), F.col("gap_effect")
+    return fitted.select(
+        "market", "observations",
+        (F.col("mean_y") - wti_effect * F.col("mean_x") - gap_effect * F.col("mean_g")).alias("intercept"),
+        "wti_effect", "gap_effect", F.when(yy > 0, (wti_effect * xy + gap_effect * gy) / yy).alias("r_squared"),
+    )
+
+
 def settlement_vs_traded_price(settlements: DataFrame, trades: DataFrame) -> DataFrame:
     """Each settlement next to the rate-weighted price at which its contract
     traded that day.

@@ -92,6 +92,33 @@ def settlement_price_history(exports: DataFrame) -> DataFrame:
     )
 
 
+def _twice_median(ordered: Column, size: int) -> Column:
+    """The sum of the middle two (or twice the middle one) of ``size`` sorted values."""
+    return F.get(ordered, F.lit((size - 1) // 2)) + F.get(ordered, F.lit(size // 2))
+
+
+def settlement_outliers(settlements: DataFrame, window: int = 20, factor: int = 8) -> DataFrame:
+    """Prices far from the recent level of their market and instrument.
+
+    A value is compared with the median of the ``window`` values before it, outliers
+    among them included.  It is reported when it is more than ``factor`` times as far
+    away as their median distance.  Values with fewer before them are not judged.
+    Medians are kept doubled, so that the comparison is exact in decimals.  A series
+    has one value a day, so it stays small however many markets there are.
+    """
+    series = Window.partitionBy("market", "instrument").orderBy("settlement_date")
+    before = F.collect_list("settlement_value").over(series.rowsBetween(-window, -1))
+    judged = settlements.filter(F.col("settlement_value").isNotNull()).withColumn("before", before).filter(F.size("before") == window)
+    judged = judged.withColumn("median2", _twice_median(F.sort_array("before"), window))
+    apart = F.sort_array(F.transform("before", lambda x: F.abs(x * 2 - F.col("median2"))))
+    judged = judged.withColumn("deviation4", _twice_median(apart, window))
+    far = F.abs(F.col("settlement_value") * 2 - F.col("median2")) * 2 > F.col("deviation4") * factor
+    return judged.filter(far).select(
+        *SETTLEMENT_KEY, "settlement_value",
+        (F.col("median2") / 2).cast("double").alias("recent_median"), (F.col("deviation4") / 4).cast("double").alias("recent_deviation"),
+    )
+
+
 def load_settlement_exports(exports: DataFrame, table_path: str,
                             batch_id: int | None = None) -> tuple[LoadAudit, int]:
     """Load export lines into the stored settlements table at ``table_path``.
@@ -460,3 +487,15 @@ FROM lines
 WHERE place = 1 OR settlement_value IS DISTINCT FROM before
 WINDOW k AS (PARTITION BY settlement_date, market, instrument ORDER BY landed_at, export_file, line_no)
 """
+
+SETTLEMENT_OUTLIERS_SQL = f"""
+WITH s AS (
+  SELECT *, list(settlement_value) OVER (PARTITION BY market, instrument ORDER BY settlement_date
+                                         ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING) AS before
+  FROM ({STORED_SETTLEMENTS_SQL}) x WHERE settlement_value IS NOT NULL),
+m AS (SELECT *, list_sort(before)[10] + list_sort(before)[11] AS median2 FROM s WHERE len(before) = 20),
+d AS (SELECT *, list_sort([abs(x * 2 - median2) FOR x IN before]) AS apart FROM m)
+SELECT settlement_date, market, instrument, settlement_value,
+       CAST(median2 AS DOUBLE) / 2 AS recent_median, CAST(apart[10] + apart[11] AS DOUBLE) / 4 AS recent_deviation
+FROM d WHERE abs(settlement_value * 2 - median2) * 2 > (apart[10] + apart[11]) * 8
+"""

@@ -11,7 +11,7 @@ reduced before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crudeflow.functions import (
@@ -136,6 +136,32 @@ def delivery_schedule(trades: DataFrame) -> DataFrame:
     )
 
 
+def trading_sessions(trades: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """The bursts in which each market trades.
+
+    A session ends when nothing trades for more than ``gap_minutes``.  Trades in the
+    same slot of that length always share a session, so they are summed by slot
+    first.  What is then put in order has a row per market and slot, not per trade.
+    """
+    timed = barrels_per_day(trades).filter(F.col("market").isNotNull() & F.col("traded_at").isNotNull())
+    slots = timed.groupBy("market", F.to_date("traded_at").alias("day"), F.floor(_minute("traded_at") / gap_minutes).alias("slot")).agg(
+        F.min("traded_at").alias("first"), F.max("traded_at").alias("last"), F.count("*").alias("trades"),
+        F.sum("bbl_per_day").alias("bbl_per_day"),
+    )
+    order = Window.partitionBy("market").orderBy("first")
+    pause = F.col("first") - F.lag("last").over(order)
+    opens = F.coalesce(pause > F.make_dt_interval(mins=F.lit(gap_minutes)), F.lit(True)).cast("int")
+    numbered = slots.withColumn("opens", opens).withColumn("session", F.sum("opens").over(order))
+    return numbered.groupBy("market", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("trades").alias("trades"),
+        F.sum("bbl_per_day").alias("bbl_per_day"),
+    ).drop("session")
+
+
+def _minute(time: str) -> Column:
+    return F.hour(time) * 60 + F.minute(time)
+
+
 def volume_report(per_month: DataFrame) -> DataFrame:
     """Report columns: ``'(M, yyyy)'`` period, month, year, market, units, volume."""
     d = F.col("delivery_month")
@@ -464,3 +490,13 @@ FROM ({monthly(RANKED_TRADES_SQL)}) f FULL JOIN ({monthly(last)}) l USING (year,
 
 
 AMENDED_MONTHLY_VOLUMES_SQL = _amended_volumes_sql()
+
+TRADING_SESSIONS_SQL = f"""
+WITH t AS (SELECT market, traded_at, bbl_per_day, ref_no,
+                  CASE WHEN traded_at - lag(traded_at) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens
+           FROM ({_rated_trades_sql()}) r WHERE market IS NOT NULL AND traded_at IS NOT NULL
+           WINDOW w AS (PARTITION BY market ORDER BY traded_at, ref_no)),
+     s AS (SELECT *, sum(opens) OVER (PARTITION BY market ORDER BY traded_at, ref_no) AS session FROM t)
+SELECT market, min(traded_at) AS session_start, max(traded_at) AS session_end, count(*) AS trades, sum(bbl_per_day) AS bbl_per_day
+FROM s GROUP BY market, session
+"""

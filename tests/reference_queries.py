@@ -68,6 +68,8 @@ WITH_SQL = {
     "delivery_schedule": (jobs.delivery_schedule, volumes.DELIVERY_SCHEDULE_SQL),
     "continuous_prices": (jobs.continuous_prices, prices.CONTINUOUS_PRICES_SQL),
     "stored_sql_tables": (jobs.stored_sql_tables, sql_tables.STORED_SQL_TABLES_SQL),
+    "settlement_outliers": (jobs.settlement_outliers, settlements.SETTLEMENT_OUTLIERS_SQL),
+    "trading_sessions": (jobs.trading_sessions, volumes.TRADING_SESSIONS_SQL),
     "forward_curve": (jobs.forward_curve, market_reports.FORWARD_CURVE_SQL),
     "discount_dollar_impact": (jobs.discount_dollar_impact, market_reports.DISCOUNT_DOLLAR_IMPACT_SQL),
     "settlement_price_history": (jobs.settlement_price_history, settlements.SETTLEMENT_PRICE_HISTORY_SQL),
