@@ -2,12 +2,18 @@
 
 Every string of ``width`` bytes has an anchor: the run of ``ANCHOR`` bytes with
 the lowest hash inside it.  Neighbouring strings mostly share their anchor and
-travel together to the anchor's bucket, so equal strings always meet.  In the
-bucket only anchors that occur more than once can belong to a repeated string;
-those strings are sorted by a 128-bit hash, and all but the first are removed.
-
-Copies inside one batch are settled before anything is sent, as only the first
-of equal pieces travels.
+form one piece of text, so equal strings always lie in pieces of one anchor.
+
+1. The pieces' anchors and hashes, without text, are compared.  Of equal pieces
+   all but the first are repeated as a whole.  A piece whose anchor no other
+   text has can hold nothing that is repeated.
+2. The text of the other pieces goes to its anchor's bucket, as the
+   Burrows-Wheeler transform of all that one task has for the bucket.
+3. A bucket merges the transforms it received: it starts with the shards one
+   after another and refines their interleaving by a few characters a pass,
+   until the suffixes are in order up to ``width`` bytes.  Suffixes that no pass
+   has told apart have a common prefix of ``width`` bytes; of each such
+   interval, all but the first string in the corpus are repeated.
 """
 
 from __future__ import annotations
@@ -20,15 +26,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crudeflow.llm.stored import StoredTables
 from crudeflow.llm.words import in_parts, mix
-from crudeflow.session import new_workspace
 
 ANCHOR = 24
 
 # Bits of a position in the text handled at once.
 _PLACE = np.uint64((1 << 28) - 1)
 
-BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
+_BASE = 0x9E3779B97F4A7C15
+
+# What travels of a piece in the comparison of anchors.
+_PIECE = np.dtype([("doc", "<i8"), ("start", "<i4"), ("windows", "<i4"), ("anchor", "<u4"), ("mark", "<u8")])
+
+# Keys of one pass of the merge are sorted fastest below this number.
+_KEYS = 1 << 16
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -40,10 +52,10 @@ def _powers(base: int, n: int) -> np.ndarray:
 class _Sums:
     """Hashes of any stretch of a byte array in constant time."""
 
-    def __init__(self, data: np.ndarray, base: int) -> None:
+    def __init__(self, data: np.ndarray) -> None:
         values = mix(np.arange(1, 257, dtype=np.uint64))[data]
-        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * _powers(base, len(data)), dtype=np.uint64)])
-        self._back = _powers(pow(base, -1, 1 << 64), len(data) + 1)
+        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * _powers(_BASE, len(data)), dtype=np.uint64)])
+        self._back = _powers(pow(_BASE, -1, 1 << 64), len(data) + 1)
 
     def __call__(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
         return (self._sums[ends] - self._sums[starts]) * self._back[starts]
@@ -59,121 +71,295 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(lowest[: len(lowest) - rest], lowest[rest:]) if rest else lowest
 
 
-def _pieces(width: int, n_buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def cut(ids: np.ndarray, texts: list[bytes]) -> Iterator[tuple]:
-        data = b"".join(texts)
-        n = len(data) - width + 1
-        if n <= 0:
-            return
-        bounds = np.concatenate([[0], np.cumsum([len(text) for text in texts])])
-        whole = np.ones(n, bool)
-        for end in bounds[1:]:
-            whole[max(0, end - width + 1) : end] = False
-        sums = _Sums(np.frombuffer(data, np.uint8), BASES[0])
-        hashes = mix(sums(slice(0, len(data) - ANCHOR + 1), slice(ANCHOR, None)))
-        # The low bits hold the position, so that of equal anchors the first counts.
-        places = (hashes & ~_PLACE) | np.arange(len(hashes), dtype=np.uint64)
-        places = _lowest(places, width - ANCHOR + 1)
-        new = np.ones(n, bool)
-        new[1:] = (places[1:] != places[:-1]) | (whole[1:] != whole[:-1])
-        first = np.flatnonzero(new)
-        windows = np.diff(np.append(first, n))
-        first, windows = first[whole[first]], windows[whole[first]]
-        doc = np.searchsorted(bounds, first, side="right") - 1
-        anchors = hashes[places[first] & _PLACE]
-        rows = np.column_stack([ids[doc], first - bounds[doc], windows, anchors.view(np.int64)]).astype("<i8")
-
-        # Of equal pieces the first in the corpus travels; the others are settled.
-        mark = sums(first, first + windows + width - 1)
-        order = np.lexsort((rows[:, 1], rows[:, 0], windows, mark))
-        head = np.ones(len(order), bool)
-        head[1:] = (mark[order][1:] != mark[order][:-1]) | (windows[order][1:] != windows[order][:-1])
-        owner = rows[order[head]][np.cumsum(head) - 1]
-        again = (rows[order][:, :2] == owner[:, :2]).all(axis=1)
-        settled = rows[order[~head & ~again]]
-        if len(settled):
-            yield -1, settled.tobytes(), 0, b""
-
-        sent = order[head]
-        bucket = ((anchors[sent] >> np.uint64(7)) % np.uint64(n_buckets)).astype(np.int64)
-        by_bucket = np.argsort(bucket, kind="stable")
-        sent, bucket = sent[by_bucket], bucket[by_bucket]
-        edges = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
-        starts, ends = first[sent].tolist(), (first[sent] + windows[sent] + width - 1).tolist()
-        for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
-            text = b"".join([data[x:y] for x, y in zip(starts[a:b], ends[a:b])])
-            yield int(bucket[a]), rows[sent[a:b]].tobytes(), len(text), pa.compress(text, "zstd", asbytes=True)
+def _groups(*keys: np.ndarray) -> np.ndarray:
+    """Whether each row of sorted keys differs from the one before."""
+    new = np.ones(len(keys[0]), bool)
+    new[1:] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
+    return new
+
+
+def _batch(schema: str, *columns: object) -> pa.RecordBatch:
+    """An Arrow batch by a Spark schema of long, int and binary columns."""
+    kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
+    names, types = zip(*(field.split() for field in schema.split(", ")))
+    return pa.RecordBatch.from_arrays([pa.array(c, kinds[t]) for c, t in zip(columns, types)], list(names))
+
+
+ANCHORS = "part int, n_pieces int, pieces binary"
+FOUND = "doc_id long, start long, windows long, anchor long"
+SHARDS = "bucket int, pieces binary, n_bytes int, transform binary"
+SPANS = "doc_id long, start long, windows long"
+
+
+def _cut(width: int, ids: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces of some documents and their full anchors."""
+    data = b"".join(texts)
+    n = len(data) - width + 1
+    if n <= 0:
+        return np.zeros(0, _PIECE), np.zeros(0, np.uint64)
+    bounds = np.concatenate([[0], np.cumsum([len(text) for text in texts])])
+    whole = np.ones(n, bool)
+    for end in bounds[1:]:
+        whole[max(0, end - width + 1) : end] = False
+    sums = _Sums(np.frombuffer(data, np.uint8))
+    hashes = mix(sums(slice(0, len(data) - ANCHOR + 1), slice(ANCHOR, None)))
+    # The low bits hold the position, so that of equal anchors the first counts.
+    places = (hashes & ~_PLACE) | np.arange(len(hashes), dtype=np.uint64)
+    places = _lowest(places, width - ANCHOR + 1)
+    first = np.flatnonzero(_groups(places, whole))
+    windows = np.diff(np.append(first, n))
+    first, windows = first[whole[first]], windows[whole[first]]
+    doc = np.searchsorted(bounds, first, side="right") - 1
+    anchors = hashes[places[first] & _PLACE]
+    pieces = np.empty(len(first), _PIECE)
+    pieces["doc"], pieces["start"], pieces["windows"] = ids[doc], first - bounds[doc], windows
+    pieces["anchor"], pieces["mark"] = anchors & np.uint64(0xFFFFFFFF), sums(first, first + windows + width - 1)
+    return pieces, anchors
+
+
+def _copies(pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the first of all equal pieces, by anchor, and of the repeated ones."""
+    order = np.lexsort((pieces["start"], pieces["doc"], pieces["windows"], pieces["mark"], pieces["anchor"]))
+    own = pieces[order]
+    head = _groups(own["anchor"], own["mark"], own["windows"])
+    owner = np.flatnonzero(head)[np.cumsum(head) - 1]
+    # A repeated row has its pieces at the same place.
+    again = (own["doc"] == own["doc"][owner]) & (own["start"] == own["start"][owner])
+    return order[head], order[~again]
+
+
+def _anchors(width: int, n_parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pieces of each batch by part of the anchors; part -1 has those repeated inside the batch."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             known = batch.filter(pc.is_valid(batch.column(0)))
-            for start, end in in_parts(known.column(1), 2 << 20):
-                part = known.slice(start, end - start)
-                texts = [text or b"" for text in part.column(1).cast(pa.binary()).to_pylist()]
-                columns = list(zip(*cut(np.asarray(part.column(0)), texts))) or [()] * 4
-                kinds = (pa.int32(), pa.binary(), pa.int64(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["bucket", "pieces", "n_bytes", "text"])
+            for start, end in in_parts(known.column(1), 4 << 20):
+                some = known.slice(start, end - start)
+                texts = [text or b"" for text in some.column(1).cast(pa.binary()).to_pylist()]
+                pieces, anchors = _cut(width, np.asarray(some.column(0)), texts)
+                first, repeated = _copies(pieces)
+                first.sort()
+                part = ((anchors[first] >> np.uint64(32)) % np.uint64(n_parts)).astype(np.int32)
+                by_part = np.argsort(part, kind="stable")
+                chosen, part = np.concatenate([repeated, first[by_part]]), np.concatenate([np.full(len(repeated), -1), part[by_part]])
+                edges = np.append(np.flatnonzero(_groups(part)), len(part)) if len(part) else np.zeros(1, int)
+                groups = [pieces[chosen[a:b]] for a, b in zip(edges[:-1], edges[1:])]
+                # Column by column, as neighbours differ little.
+                packed = [pa.compress(b"".join(x[name].tobytes() for name in _PIECE.names), "zstd", asbytes=True) for x in groups]
+                yield _batch(ANCHORS, part[edges[:-1]], [len(x) for x in groups], packed)
 
     return pack
 
 
-def _spans(doc: np.ndarray, start: np.ndarray, windows: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (doc, start, windows)], ["doc_id", "start", "windows"])
+def _unpacked(n: int, packed: bytes) -> np.ndarray:
+    data, pieces, at = pa.decompress(packed, n * _PIECE.itemsize, "zstd", asbytes=True), np.empty(n, _PIECE), 0
+    for name in _PIECE.names:
+        pieces[name] = np.frombuffer(data, _PIECE[name], n, at)
+        at += n * _PIECE[name].itemsize
+    return pieces
+
+
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeated pieces, without anchor, and those that share theirs with another text."""
+
+    def rows(pieces: np.ndarray, anchor: np.ndarray | None) -> pa.RecordBatch:
+        anchor = pa.nulls(len(pieces), pa.int64()) if anchor is None else anchor
+        return _batch(FOUND, pieces["doc"], pieces["start"].astype(np.int64), pieces["windows"].astype(np.int64), anchor)
+
+    held: dict[int, list[np.ndarray]] = {}
+    for batch in batches:
+        for part, n, packed in zip(*(column.to_pylist() for column in batch.columns)):
+            pieces = _unpacked(n, packed)
+            if part < 0:
+                yield rows(pieces, None)
+            else:
+                held.setdefault(part, []).append(pieces)
+    for part in list(held):
+        pieces = np.concatenate(held.pop(part))
+        first, repeated = _copies(pieces)
+        yield rows(pieces[repeated], None)
+        first = pieces[first]
+        new = np.append(_groups(first["anchor"]), True)
+        shared = first[~(new[:-1] & new[1:])]
+        yield rows(shared, (part << 32) + shared["anchor"].astype(np.int64))
+
+
+def suffix_ranks(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The rank of every suffix of some strings, which end with a 0 at ``ends``.
+
+    Equal suffixes of several strings stand in the order of the strings.
+    """
+    n, reach = len(text), 4
+    string = np.searchsorted(ends, np.arange(n))
+    padded = np.concatenate([text, np.zeros(reach, text.dtype)])
+    key, over = np.zeros(n, np.int64), np.zeros(n, bool)
+    for k in range(reach):
+        letter = padded[k : n + k]
+        key = key << 8 | np.where(over, 0, letter)
+        over |= letter == 0
+    key = key << 31 | np.where(over, string, 0)
+    rank, left, base = np.zeros(n + 1, np.int64), np.arange(n), np.zeros(n, np.int64)
+    while True:
+        order = np.lexsort((key, base)) if base.any() else np.argsort(key)
+        left, key, base = left[order], key[order], base[order]
+        new, outer = _groups(key, base), _groups(base)
+        here = np.arange(len(left))
+        rank[left] = base + np.maximum.accumulate(np.where(new, here, 0)) - np.maximum.accumulate(np.where(outer, here, 0))
+        tied = ~(new & np.append(new[1:], True))
+        if not tied.any():
+            return rank[:n]
+        left = left[tied]
+        base, key = rank[left], rank[np.minimum(left + reach, n)]
+        reach *= 2
+
+
+def _shards(width: int, n_buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The Burrows-Wheeler transform of the pieces that go to each bucket."""
+
+    def transforms(pieces: list[tuple[int, int, int, int]], texts: list[bytes]) -> pa.RecordBatch:
+        numbers = np.array(pieces, "<i8")
+        bucket = (mix(numbers[:, 3].view(np.uint64)) % np.uint64(n_buckets)).astype(np.int32)
+        # UTF-8 has no byte 255, so all bytes move up by one to make room for the end.
+        text = np.frombuffer(b"\xff".join(texts) + b"\xff", np.uint8) + np.uint8(1)
+        ends = np.flatnonzero(text == 0)
+        rank = suffix_ranks(text, ends)
+        before = np.roll(text, 1)
+        transform, owner = np.empty_like(text), np.empty(len(text), np.int32)
+        transform[rank], owner[rank] = before, np.repeat(bucket, np.diff(ends, prepend=-1))
+        transform = transform[np.argsort(owner, kind="stable")]
+        by_bucket = np.argsort(bucket, kind="stable")
+        numbers, size = numbers[by_bucket, :3], np.diff(ends, prepend=-1)[by_bucket]
+        edges = np.append(np.flatnonzero(_groups(bucket[by_bucket])), len(bucket))
+        reached = np.concatenate([[0], np.cumsum(size)])[edges]
+        return _batch(
+            SHARDS,
+            bucket[by_bucket][edges[:-1]],
+            [numbers[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])],
+            np.diff(reached),
+            [pa.compress(transform[a:b].tobytes(), "zstd", asbytes=True) for a, b in zip(reached[:-1], reached[1:])],
+        )
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces, texts, n_bytes = [], [], 0
+        for batch in batches:
+            for doc_id, text, found in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2)):
+                starts, windows, anchors = (np.asarray(x) for x in found.values.flatten())
+                for start, count, anchor in zip(starts.tolist(), windows.tolist(), anchors.tolist()):
+                    piece = (text or b"")[start : start + count + width - 1]
+                    if len(piece) >= width:  # a row that repeats an id may be shorter
+                        pieces.append((doc_id, start, len(piece) - width + 1, anchor))
+                        texts.append(piece)
+                        n_bytes += len(piece)
+                    if n_bytes > 4 << 20:
+                        yield transforms(pieces, texts)
+                        pieces, texts, n_bytes = [], [], 0
+        if pieces:
+            yield transforms(pieces, texts)
+
+    return pack
+
+
+class MergedTransforms:
+    """Burrows-Wheeler transforms of several shards, merged up to ``depth`` letters.
+
+    ``interval`` numbers the runs of suffixes with equal first ``depth``
+    letters; ``string`` and ``left`` say which string a suffix belongs to and
+    how many letters it has.  All are in the order of the shards' own suffixes.
+    """
+
+    def __init__(self, shards: list[np.ndarray], n_strings: list[int], depth: int) -> None:
+        sizes = [len(shard) for shard in shards]
+        letters = np.concatenate(shards)
+        shard = np.repeat(np.arange(len(shards), dtype=np.min_scalar_type(len(shards))), sizes)
+        order = np.argsort(letters, kind="stable")
+        order = order[np.argsort(shard[order], kind="stable")]
+        self._previous = np.empty(len(letters), np.int32)  # the suffix that is one letter longer
+        self._previous[order] = np.arange(len(letters), dtype=np.int32)
+        self._read_strings(letters, np.cumsum([0, *sizes[:-1]]), n_strings)
+        self._interleave(letters, shard, depth)
+
+    def _read_strings(self, letters: np.ndarray, offsets: np.ndarray, n_strings: list[int]) -> None:
+        self.string, self.left = np.zeros(len(letters), np.int32), np.zeros(len(letters), np.int32)
+        at = np.concatenate([offset + np.arange(n) for offset, n in zip(offsets, n_strings)])
+        string, left = np.arange(len(at), dtype=np.int32), 0
+        while len(at):
+            self.string[at], self.left[at] = string, left
+            more = letters[at] != 0
+            at, string, left = self._previous[at[more]], string[more], left + 1
+
+    def _keys(self, letters: np.ndarray, depth: int) -> list[np.ndarray]:
+        """The letters before each suffix as small numbers, for each pass."""
+        there = np.zeros(256, bool)
+        there[letters] = True
+        n, last = int(there.sum()), (np.cumsum(there) - 1)[letters].astype(np.int32)
+        keys, at, scale = [last], self._previous, n
+        while len(keys) < depth and scale * n <= 1 << 24:
+            key = keys[-1] + last[at] * np.int32(scale)
+            scale *= n
+            there = np.zeros(scale, bool)
+            there[key] = True
+            if np.count_nonzero(there) > _KEYS:
+                break
+            keys.append(key)
+            at = self._previous[at]
+        step = len(keys)
+
+        def small(key: np.ndarray) -> np.ndarray:
+            there = np.zeros(int(key.max()) + 1, bool)
+            there[key] = True
+            return (np.cumsum(there, dtype=np.int32) - 1).astype(np.uint16)[key]
+
+        rest = [small(keys[depth % step - 1])] if depth % step else []
+        return rest + [small(keys[-1])] * (depth // step)
+
+    def _interleave(self, letters: np.ndarray, shard: np.ndarray, depth: int) -> None:
+        interval = np.zeros(len(letters), np.int32)
+        slots = np.arange(len(letters))  # where each shard's suffixes stand, in their own order
+        for key in self._keys(letters, depth):
+            merged = np.empty_like(key)
+            merged[slots] = key
+            order = np.argsort(merged, kind="stable")
+            shard, merged, interval = shard[order], merged[order], interval[order]
+            interval = np.cumsum(_groups(merged, interval), dtype=np.int32)
+            slots = np.argsort(shard, kind="stable")
+        self.interval = interval[slots]
 
 
 def _later(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Strings of each bucket that are not the first of their kind."""
 
-    def bucket_spans(rows: np.ndarray, texts: list[bytes]) -> pa.RecordBatch | None:
-        _, kind, times = np.unique(rows[:, 3], return_inverse=True, return_counts=True)
-        chosen = np.flatnonzero(times[kind] > 1)
-        if not len(chosen):
-            return None
-        data = b"".join(texts)
-        ends = np.cumsum(rows[:, 2] + width - 1)
-        chosen = chosen[np.lexsort((rows[chosen, 1], rows[chosen, 0]))]
-        stops = ends[chosen]
-        starts = stops - rows[chosen, 2] - width + 1
-        data = b"".join([data[a:b] for a, b in zip(starts.tolist(), stops.tolist())])
-        rows = rows[chosen]
-        windows = rows[:, 2]
-        first = np.concatenate([[0], np.cumsum(windows + width - 1)[:-1]])
-        run = np.repeat(np.arange(len(rows)), windows)
-        inside = np.arange(len(run)) - np.repeat(np.cumsum(windows) - windows, windows)
-        at = first[run] + inside
-        flat = np.frombuffer(data, np.uint8)
-        key, key2 = (_Sums(flat, base)(at, at + width) for base in BASES)
-        # Strings stand in corpus order, so a stable sort puts the first ahead.
-        order = np.argsort(key, kind="stable")
-        head = np.ones(len(order), bool)
-        head[1:] = (key[order][1:] != key[order][:-1]) | (key2[order][1:] != key2[order][:-1])
-        owner = order[head][np.cumsum(head) - 1]
-        place = rows[:, 1][run] + inside
-        same = (rows[:, 0][run[order]] == rows[:, 0][run[owner]]) & (place[order] == place[owner])
-        gone = np.zeros(len(order) + 1, bool)
-        gone[order[~head & ~same]] = True
-        edge = np.ones(len(run), bool)
-        edge[1:] = run[1:] != run[:-1]
-        begin = np.flatnonzero(gone[:-1] & (edge | ~np.concatenate([[False], gone[:-2]])))
-        finish = np.flatnonzero(gone[:-1] & (np.append(edge[1:], True) | ~gone[1:]))
-        return _spans(rows[:, 0][run[begin]], place[begin], finish - begin + 1)
+    def bucket_spans(numbers: list[np.ndarray], shards: list[np.ndarray]) -> pa.RecordBatch:
+        merged = MergedTransforms(shards, [len(x) for x in numbers], width)
+        docs, starts, windows = np.concatenate(numbers).T
+        whole = np.flatnonzero(merged.left >= width)
+        interval = merged.interval[whole]
+        whole = whole[np.bincount(interval)[interval] > 1]
+        interval, string = merged.interval[whole], merged.string[whole]
+        doc, place = docs[string], starts[string] + windows[string] + width - 1 - merged.left[whole]
+        order = np.lexsort((place, doc, interval))
+        interval, doc, place = interval[order], doc[order], place[order]
+        owner = np.flatnonzero(_groups(interval))[np.cumsum(_groups(interval)) - 1] if len(interval) else order
+        later = (doc != doc[owner]) | (place != place[owner])
+        doc, place = doc[later], place[later]
+        order = np.lexsort((place, doc))
+        doc, place = doc[order], place[order]
+        # Neighbouring strings leave as one span.
+        new = np.ones(len(doc), bool)
+        new[1:] = (doc[1:] != doc[:-1]) | (place[1:] > place[:-1] + 1)
+        first = np.flatnonzero(new)
+        last = np.append(first[1:], len(doc))[: len(first)] - 1
+        return _batch(SPANS, doc[first], place[first], place[last] - place[first] + 1)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, tuple[list[np.ndarray], list[bytes]]] = {}
+        held: dict[int, tuple[list[np.ndarray], list[np.ndarray]]] = {}
         for batch in batches:
-            for bucket, pieces, n_bytes, text in zip(*(c.to_pylist() for c in batch.columns)):
-                rows = np.frombuffer(pieces, "<i8").reshape(-1, 4)
-                if bucket < 0:
-                    yield _spans(*rows[:, :3].T)
-                else:
-                    numbers, texts = held.setdefault(bucket, ([], []))
-                    numbers.append(rows)
-                    texts.append(pa.decompress(text, n_bytes, "zstd", asbytes=True))
+            for bucket, pieces, n_bytes, transform in zip(*(c.to_pylist() for c in batch.columns)):
+                numbers, shards = held.setdefault(bucket, ([], []))
+                numbers.append(np.frombuffer(pieces, "<i8").reshape(-1, 3))
+                shards.append(np.frombuffer(pa.decompress(transform, n_bytes, "zstd", asbytes=True), np.uint8))
         for bucket in list(held):
-            numbers, texts = held.pop(bucket)
-            found = bucket_spans(np.concatenate(numbers), texts)
-            if found is not None:
-                yield found
+            yield bucket_spans(*held.pop(bucket))
 
     return find
 
@@ -206,7 +392,7 @@ def _keep(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, width: int = 100, bucket_bytes: int = 12_000_000, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, width: int = 100, bucket_bytes: int = 2_000_000, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Remove bytes covered by a string of ``width`` bytes that starts earlier.
 
@@ -220,15 +406,23 @@ def remove_repeated_bytes(
     """
     if width < 2 * ANCHOR:
         raise ValueError(f"width must be at least {2 * ANCHOR}")
-    spark, home = docs.sparkSession, new_workspace(docs.sparkSession, "repeated-bytes")
+    tables = StoredTables(docs.sparkSession, "repeated-bytes")
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+
     n_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = int(n_bytes * 3.5 / bucket_bytes) + 1  # a byte travels about 3.5 times
-    pieces = rows.mapInArrow(_pieces(width, n_buckets), "bucket int, pieces binary, n_bytes long, text binary")
-    owner = F.when(F.col("bucket") < 0, F.spark_partition_id() % n_buckets).otherwise(F.col("bucket"))
-    pieces.repartitionById(n_buckets, owner).mapInArrow(_later(width), "doc_id long, start long, windows long").write.parquet(
-        f"{home}/spans"
-    )
-    spans = spark.read.parquet(f"{home}/spans").groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
+    n_parts = n_bytes // (30 * bucket_bytes) + 1  # a piece stands for about 39 bytes
+    anchors = rows.mapInArrow(_anchors(width, n_parts), ANCHORS)
+    part = F.when(F.col("part") < 0, F.spark_partition_id() % n_parts).otherwise(F.col("part"))
+    found = tables.stored(anchors.repartitionById(n_parts, part).mapInArrow(_compared, FOUND))
+
+    shared = found.where("anchor is not null")
+    n_bytes = shared.agg(F.sum(F.col("windows") + width)).first()[0] or 0
+    n_buckets = n_bytes // bucket_bytes + 1
+    pieces = shared.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("pieces"))
+    shards = rows.join(pieces, "doc_id").select("doc_id", "text", "pieces").mapInArrow(_shards(width, n_buckets), SHARDS)
+    later = tables.stored(shards.repartitionById(n_buckets, "bucket").mapInArrow(_later(width), SPANS))
+
+    spans = found.where("anchor is null").drop("anchor").unionByName(later)
+    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
     marked = rows.join(spans, "doc_id", "left").select("doc_id", "text", "spans.start", "spans.windows")
     return marked.mapInArrow(_keep(width), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
