@@ -31,6 +31,9 @@ from crudeflow.llm.words import in_parts, mix
 
 ANCHOR = 24
 
+# Text of one task that is sorted at once.
+SHARD_BYTES = 1 << 19
+
 # Bits of a position in the text handled at once.
 _PLACE = np.uint64((1 << 28) - 1)
 
@@ -39,9 +42,6 @@ _BASE = 0x9E3779B97F4A7C15
 # What travels of a piece in the comparison of anchors.
 _PIECE = np.dtype([("doc", "<i8"), ("start", "<i4"), ("windows", "<i4"), ("anchor", "<u4"), ("mark", "<u8")])
 
-# Keys of one pass of the merge are sorted fastest below this number.
-_KEYS = 1 << 16
-
 
 def _powers(base: int, n: int) -> np.ndarray:
     powers = np.full(n, np.uint64(base), np.uint64)
@@ -190,27 +190,29 @@ def suffix_ranks(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
     Equal suffixes of several strings stand in the order of the strings.
     """
-    n, reach = len(text), 4
-    string = np.searchsorted(ends, np.arange(n))
+    n, bits = len(text), len(ends).bit_length()
+    reach = (63 - bits) // 8
+    string = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=-1))
     padded = np.concatenate([text, np.zeros(reach, text.dtype)])
     key, over = np.zeros(n, np.int64), np.zeros(n, bool)
     for k in range(reach):
         letter = padded[k : n + k]
         key = key << 8 | np.where(over, 0, letter)
         over |= letter == 0
-    key = key << 31 | np.where(over, string, 0)
+    key = key << bits | np.where(over, string, 0)
     rank, left, base = np.zeros(n + 1, np.int64), np.arange(n), np.zeros(n, np.int64)
     while True:
-        order = np.lexsort((key, base)) if base.any() else np.argsort(key)
+        order = np.argsort(key)
         left, key, base = left[order], key[order], base[order]
-        new, outer = _groups(key, base), _groups(base)
+        new, outer = _groups(key), _groups(base)
         here = np.arange(len(left))
         rank[left] = base + np.maximum.accumulate(np.where(new, here, 0)) - np.maximum.accumulate(np.where(outer, here, 0))
         tied = ~(new & np.append(new[1:], True))
         if not tied.any():
             return rank[:n]
         left = left[tied]
-        base, key = rank[left], rank[np.minimum(left + reach, n)]
+        base = rank[left]
+        key = base << 32 | rank[np.minimum(left + reach, n)]
         reach *= 2
 
 
@@ -251,7 +253,7 @@ def _shards(width: int, n_buckets: int) -> Callable[[Iterator[pa.RecordBatch]],
                         pieces.append((doc_id, start, len(piece) - width + 1, anchor))
                         texts.append(piece)
                         n_bytes += len(piece)
-                    if n_bytes > 4 << 20:
+                    if n_bytes > SHARD_BYTES:
                         yield transforms(pieces, texts)
                         pieces, texts, n_bytes = [], [], 0
         if pieces:
@@ -263,9 +265,9 @@ def _shards(width: int, n_buckets: int) -> Callable[[Iterator[pa.RecordBatch]],
 class MergedTransforms:
     """Burrows-Wheeler transforms of several shards, merged up to ``depth`` letters.
 
-    ``interval`` numbers the runs of suffixes with equal first ``depth``
-    letters; ``string`` and ``left`` say which string a suffix belongs to and
-    how many letters it has.  All are in the order of the shards' own suffixes.
+    ``whole`` are the suffixes with at least ``depth`` letters, ``string`` and
+    ``left`` say which string each belongs to and how many letters it has.
+    Those with equal first ``depth`` letters have the same ``interval``.
     """
 
     def __init__(self, shards: list[np.ndarray], n_strings: list[int], depth: int) -> None:
@@ -274,56 +276,66 @@ class MergedTransforms:
         shard = np.repeat(np.arange(len(shards), dtype=np.min_scalar_type(len(shards))), sizes)
         order = np.argsort(letters, kind="stable")
         order = order[np.argsort(shard[order], kind="stable")]
-        self._previous = np.empty(len(letters), np.int32)  # the suffix that is one letter longer
-        self._previous[order] = np.arange(len(letters), dtype=np.int32)
-        self._read_strings(letters, np.cumsum([0, *sizes[:-1]]), n_strings)
-        self._interleave(letters, shard, depth)
-
-    def _read_strings(self, letters: np.ndarray, offsets: np.ndarray, n_strings: list[int]) -> None:
-        self.string, self.left = np.zeros(len(letters), np.int32), np.zeros(len(letters), np.int32)
+        previous = np.empty(len(letters), np.int32)  # the suffix that is one letter longer
+        previous[order] = np.arange(len(letters), dtype=np.int32)
+        string, left, more = self._read_strings(letters, previous, np.cumsum([0, *sizes[:-1]]), n_strings)
+
+        interval = low = None
+        done = 0
+        for step, key in self._keys(letters, previous, depth, 63 - len(letters).bit_length()):
+            # Only suffixes inside a string of the full depth, as far as it is in order by now.
+            inside = np.flatnonzero((left >= done) & (more >= depth - done))
+            if interval is None:
+                low = len(inside).bit_length()
+                here = np.arange(len(inside))
+                slots, interval = here, np.zeros(len(inside), np.int32)
+            own = shard[inside]
+            # A number ends with its slot, so equal letters stay in order.
+            merged = np.empty(len(inside), np.int64)
+            merged[slots] = key[inside] << low
+            merged |= here
+            merged.sort()
+            order = merged & ((1 << low) - 1)
+            merged >>= low
+            interval = np.cumsum(_groups(merged, interval[order]), dtype=np.int32)
+            interleaved = np.empty_like(own)
+            interleaved[slots] = own
+            slots = np.argsort(interleaved[order], kind="stable")  # where each shard's suffixes stand, in their own order
+            done += step
+        whole = np.flatnonzero(left >= depth)
+        self.string, self.left, self.interval = string[whole], left[whole], interval[slots]
+
+    @staticmethod
+    def _read_strings(
+        letters: np.ndarray, previous: np.ndarray, offsets: np.ndarray, n_strings: list[int]
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of every suffix its string, its length, and the letters before it."""
+        string, left = np.zeros(len(letters), np.int32), np.zeros(len(letters), np.int32)
         at = np.concatenate([offset + np.arange(n) for offset, n in zip(offsets, n_strings)])
-        string, left = np.arange(len(at), dtype=np.int32), 0
+        own, length, n = np.arange(len(at), dtype=np.int32), np.zeros(len(at), np.int32), 0
         while len(at):
-            self.string[at], self.left[at] = string, left
+            string[at], left[at], length[own] = own, n, n
             more = letters[at] != 0
-            at, string, left = self._previous[at[more]], string[more], left + 1
+            at, own, n = previous[at[more]], own[more], n + 1
+        return string, left, length[string] - left
 
-    def _keys(self, letters: np.ndarray, depth: int) -> list[np.ndarray]:
-        """The letters before each suffix as small numbers, for each pass."""
+    @staticmethod
+    def _keys(letters: np.ndarray, previous: np.ndarray, depth: int, bits: int) -> Iterator[tuple[int, np.ndarray]]:
+        """For each pass the letters before every suffix, as one number of up to ``bits`` bits."""
         there = np.zeros(256, bool)
         there[letters] = True
-        n, last = int(there.sum()), (np.cumsum(there) - 1)[letters].astype(np.int32)
-        keys, at, scale = [last], self._previous, n
-        while len(keys) < depth and scale * n <= 1 << 24:
-            key = keys[-1] + last[at] * np.int32(scale)
-            scale *= n
-            there = np.zeros(scale, bool)
-            there[key] = True
-            if np.count_nonzero(there) > _KEYS:
-                break
-            keys.append(key)
-            at = self._previous[at]
-        step = len(keys)
-
-        def small(key: np.ndarray) -> np.ndarray:
-            there = np.zeros(int(key.max()) + 1, bool)
-            there[key] = True
-            return (np.cumsum(there, dtype=np.int32) - 1).astype(np.uint16)[key]
-
-        rest = [small(keys[depth % step - 1])] if depth % step else []
-        return rest + [small(keys[-1])] * (depth // step)
-
-    def _interleave(self, letters: np.ndarray, shard: np.ndarray, depth: int) -> None:
-        interval = np.zeros(len(letters), np.int32)
-        slots = np.arange(len(letters))  # where each shard's suffixes stand, in their own order
-        for key in self._keys(letters, depth):
-            merged = np.empty_like(key)
-            merged[slots] = key
-            order = np.argsort(merged, kind="stable")
-            shard, merged, interval = shard[order], merged[order], interval[order]
-            interval = np.cumsum(_groups(merged, interval), dtype=np.int32)
-            slots = np.argsort(shard, kind="stable")
-        self.interval = interval[slots]
+        n, last = max(2, int(there.sum())), (np.cumsum(there) - 1)[letters]
+        step = 1
+        while step < depth and n ** (step + 1) < 1 << bits:
+            step += 1
+        key, at = last, previous
+        for k in range(1, step):
+            if k == depth % step:
+                yield k, key
+            key = key + last[at] * n**k
+            at = previous[at]
+        for _ in range(depth // step):
+            yield step, key
 
 
 def _later(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -332,11 +344,9 @@ def _later(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
     def bucket_spans(numbers: list[np.ndarray], shards: list[np.ndarray]) -> pa.RecordBatch:
         merged = MergedTransforms(shards, [len(x) for x in numbers], width)
         docs, starts, windows = np.concatenate(numbers).T
-        whole = np.flatnonzero(merged.left >= width)
-        interval = merged.interval[whole]
-        whole = whole[np.bincount(interval)[interval] > 1]
-        interval, string = merged.interval[whole], merged.string[whole]
-        doc, place = docs[string], starts[string] + windows[string] + width - 1 - merged.left[whole]
+        several = np.bincount(merged.interval)[merged.interval] > 1
+        interval, string = merged.interval[several], merged.string[several]
+        doc, place = docs[string], starts[string] + windows[string] + width - 1 - merged.left[several]
         order = np.lexsort((place, doc, interval))
         interval, doc, place = interval[order], doc[order], place[order]
         owner = np.flatnonzero(_groups(interval))[np.cumsum(_groups(interval)) - 1] if len(interval) else order
@@ -392,7 +402,7 @@ def _keep(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, width: int = 100, bucket_bytes: int = 2_000_000, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, width: int = 100, bucket_bytes: int = 1_000_000, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Remove bytes covered by a string of ``width`` bytes that starts earlier.
 
@@ -410,7 +420,7 @@ def remove_repeated_bytes(
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
 
     n_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_parts = n_bytes // (30 * bucket_bytes) + 1  # a piece stands for about 39 bytes
+    n_parts = n_bytes // (60 * bucket_bytes) + 1  # a piece stands for about 39 bytes
     anchors = rows.mapInArrow(_anchors(width, n_parts), ANCHORS)
     part = F.when(F.col("part") < 0, F.spark_partition_id() % n_parts).otherwise(F.col("part"))
     found = tables.stored(anchors.repartitionById(n_parts, part).mapInArrow(_compared, FOUND))

@@ -31,8 +31,7 @@ def test_intervals_are_the_strings_with_a_common_prefix(alphabet, depth):
         for string, left, interval in zip(merged.string, merged.left, merged.interval):
             start = len(strings[string]) - left
             places.add((int(string), int(start)))
-            if left >= depth:
-                intervals.setdefault(strings[string][start : start + depth], set()).add(int(interval))
-        assert len(places) == sum(len(string) + 1 for string in strings)
+            intervals.setdefault(strings[string][start : start + depth], set()).add(int(interval))
+        assert len(places) == len(merged.string) == sum(max(0, len(string) - depth + 1) for string in strings)
         assert all(len(own) == 1 for own in intervals.values())
         assert len(set().union(*intervals.values())) == len(intervals)
