@@ -55,18 +55,17 @@ class Directory:
     def __init__(self, loads: Callable[[int], tuple[np.ndarray, np.ndarray]], capacity: int, depth: int) -> None:
         """``loads(depth)`` gives the number of keys and their bytes per slot."""
         keys, size = loads(depth)
-        buckets, local = [(0, 0)], 0  # (prefix, depth) of each bucket
-        done: list[tuple[int, int]] = []
-        while buckets:
+        buckets, local = np.zeros(1, np.int64), 0  # the prefixes of all buckets of one depth
+        starts = []
+        while len(buckets):
             if local > depth:  # the directory doubles until its bits suffice
                 depth += 4
                 keys, size = loads(depth)
-            fold = [x.reshape(1 << local, -1).sum(axis=1) for x in (keys, size)]
-            overfull = [b for b in buckets if fold[1][b[0]] > capacity and fold[0][b[0]] > 1]
-            done += [b for b in buckets if b not in set(overfull)]
-            local += 1
-            buckets = [(2 * prefix + bit, local) for prefix, _ in overfull for bit in (0, 1)]
-        self.starts = np.sort(np.array([prefix << (KEY_BITS - bits) for prefix, bits in done], dtype=np.int64))
+            n_keys, n_bytes = (x.reshape(1 << local, -1).sum(axis=1)[buckets] for x in (keys, size))
+            overfull = (n_bytes > capacity) & (n_keys > 1)
+            starts.append(buckets[~overfull] << (KEY_BITS - local))
+            buckets, local = (2 * buckets[overfull, None] + np.arange(2)).ravel(), local + 1
+        self.starts = np.sort(np.concatenate(starts))
 
     def __len__(self) -> int:
         return len(self.starts)

@@ -80,6 +80,12 @@ def test_directory_splits_overfull_buckets():
     assert owners == sorted(owners)
 
 
+def test_directory_of_many_buckets():
+    keys = np.ones(1 << 20, np.int64)
+    directory = exact_dedup.Directory(lambda depth: (keys, keys), capacity=4, depth=20)
+    assert np.array_equal(directory.starts, np.arange(1 << 18) << (exact_dedup.KEY_BITS - 18))
+
+
 def test_near_duplicates(docs, texts):
     def shingles(text):
         words = (text or "").encode().lower().split()
