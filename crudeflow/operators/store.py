@@ -125,7 +125,7 @@ def append_after_high_water(df: DataFrame, path: str, col: str) -> int:
 def insert_new_rows(batch: DataFrame, path: str, keys: Sequence[str], order: Sequence[str],
                     valid: Column, columns: Sequence[str], schema: StructType,
                     batch_id: int | None = None,
-                    prune_on: str | None = None) -> tuple[LoadAudit, int]:
+                    prune_on: str | None = None, few_copies: bool = False) -> tuple[LoadAudit, int]:
     """Insert into the table at ``path`` the batch rows whose key is not stored.
 
     Only rows where ``valid`` holds are considered; within the batch the first
@@ -145,7 +145,7 @@ def insert_new_rows(batch: DataFrame, path: str, keys: Sequence[str], order: Seq
     batch's range of it are compared, and each load is written sorted on it,
     so Parquet min/max statistics skip the files and row groups of other
     ranges: a daily load reads the stored keys of its own days, not the whole
-    table.
+    table.  For ``few_copies`` see :func:`first_rows`.
     """
     spark = batch.sparkSession
     create_table(spark, path, schema)
@@ -160,7 +160,7 @@ def insert_new_rows(batch: DataFrame, path: str, keys: Sequence[str], order: Seq
         F.count(F.lit(1)).alias("rows"),
         F.coalesce(F.sum(F.when(valid, 1).otherwise(0)), F.lit(0)).alias("valid"),
     )
-    candidates = first_rows(observed.filter(valid), keys, order, columns).select(*columns)
+    candidates = first_rows(observed.filter(valid), keys, order, columns, few_copies).select(*columns)
     if not others.isEmpty():
         if prune_on is not None:
             bounds = batch.filter(valid).agg(

@@ -29,7 +29,7 @@ def trade_is_valid():
 
 def trade_winners(exports: DataFrame) -> DataFrame:
     """The first line per reference number, with its load-order columns."""
-    return first_rows(exports.filter(trade_is_valid()), TRADE_KEY, TRADE_LOAD_ORDER, TRADE_COLUMNS)
+    return first_rows(exports.filter(trade_is_valid()), TRADE_KEY, TRADE_LOAD_ORDER, TRADE_COLUMNS, few_copies=True)
 
 
 def stored_trades(exports: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def load_trade_exports(exports: DataFrame, table_path: str,
                        batch_id: int | None = None) -> tuple[LoadAudit, int]:
     """Load export lines into the stored trades table, inserting unseen trades."""
     return insert_new_rows(exports, table_path, TRADE_KEY, TRADE_LOAD_ORDER, trade_is_valid(),
-                           TRADE_COLUMNS, TRADES, batch_id, prune_on="ref_no")
+                           TRADE_COLUMNS, TRADES, batch_id, prune_on="ref_no", few_copies=True)
 
 
 def merge_trade_batch(exports: DataFrame, table_path: str,

@@ -30,3 +30,8 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
 def test_first_rows_are_cut_before_the_shuffle(spark, data_dir):
     text = plan_text(jobs.monthly_instruments(spark, f"{data_dir}/sf0.001"))
     assert text.index("WindowGroupLimit") < text.index("Exchange hashpartitioning") < text.rindex("WindowGroupLimit")
+
+
+def test_trades_are_sorted_after_the_shuffle(spark, data_dir):
+    text = plan_text(jobs.trailing_trades(spark, f"{data_dir}/sf0.001"))
+    assert text.rindex("Sort ") < text.index("Exchange hashpartitioning")
