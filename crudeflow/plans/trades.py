@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crudeflow.operators import first_rows
@@ -75,8 +75,12 @@ def trade_load_audit(exports: DataFrame) -> DataFrame:
 
 
 def trade_corrections(exports: DataFrame) -> DataFrame:
-    """Trades whose repeated lines disagree in any trade column."""
-    lines = exports.filter(trade_is_valid())
+    """Trades whose repeated lines disagree in any trade column.
+
+    Lines move once, to their trade; those of trades that came once go no further.
+    """
+    lines = exports.filter(trade_is_valid()).withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy("ref_no")))
+    lines = lines.filter(F.col("_copies") > 1)
     order = [F.col(c) for c in TRADE_LOAD_ORDER]
     version = F.struct(*[F.col(c) for c in TRADE_COLUMNS if c != "ref_no"])
     grouped = lines.groupBy("ref_no").agg(

@@ -35,3 +35,8 @@ def test_first_rows_are_cut_before_the_shuffle(spark, data_dir):
 def test_trades_are_sorted_after_the_shuffle(spark, data_dir):
     text = plan_text(jobs.trailing_trades(spark, f"{data_dir}/sf0.001"))
     assert text.rindex("Sort ") < text.index("Exchange hashpartitioning")
+
+
+def test_amended_trades_move_once(spark, data_dir):
+    text = plan_text(jobs.trade_corrections(spark, f"{data_dir}/sf0.001"))
+    assert text.count("Exchange") == 1
