@@ -326,9 +326,11 @@ def stored_sql_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the database for SQL users under a new name and list what it holds."""
     home = new_workspace(spark, "database")
     database = home.rsplit("/", 1)[1].replace("-", "_")
-    sql_tables.create_database(spark, database, home)
-    sources = ["settlement_exports", "trade_exports", "nos_calendar", "bid_weeks", "holiday_sheet", "benchmark_quotes"]
-    sql_tables.refresh_database(spark, database, *[read_source(spark, tables_dir, name) for name in sources])
+    names = ["settlement_exports", "trade_exports", "nos_calendar", "bid_weeks", "holiday_sheet", "benchmark_quotes"]
+    sources = [read_source(spark, tables_dir, name) for name in names]
+    largest = max(exports.count() for exports in sources[:2])
+    sql_tables.create_database(spark, database, home, sql_tables.buckets_for(largest))
+    sql_tables.refresh_database(spark, database, *sources)
     return sql_tables.table_sizes(spark, database)
 
 

@@ -31,8 +31,9 @@ TABLES = {"settlements": SETTLEMENTS, "trades": TRADES, "calendar": CALENDAR, "h
 KEYS = {"settlements": SETTLEMENT_KEY, "trades": TRADE_KEY}
 VIEWS = [IMPLIED_VIEW, PRICES_VIEW]
 
-# Buckets of the two large tables.  A bucket's stored keys should fit in a task.
-BUCKETS = 16
+# Buckets of the two large tables: at least so many, and more for large ones.  A load
+# sorts the rows of one bucket in a task.
+BUCKETS, ROWS_PER_BUCKET = 16, 1_000_000
 
 IMPLIED_PRICES_VIEW_SQL = f"""
 SELECT s.settlement_date, s.market, s.instrument,
@@ -54,6 +55,11 @@ JOIN {{database}}.benchmarks b ON b.series = 'Brent' AND b.price_date = i.settle
 """
 
 
+def buckets_for(rows: int) -> int:
+    """Buckets for a table that is to hold about so many rows."""
+    return max(BUCKETS, -(-rows // ROWS_PER_BUCKET))
+
+
 def create_database(spark: SparkSession, database: str, location: str, buckets: int = BUCKETS) -> None:
     """Create the database and its typed tables where they are absent."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
@@ -83,7 +89,7 @@ def load_new_rows(spark: SparkSession, database: str, name: str, batch: DataFram
     """Insert the first valid row of every key that is not stored, and store the counts."""
     counted, columns = Observation(f"{name}_batch"), TABLES[name].fieldNames()
     observed = batch.observe(counted, F.count("*").alias("rows"), F.count_if(valid).alias("valid"))
-    first = first_rows(observed.filter(valid), KEYS[name], order, columns).select(*columns)
+    first = first_rows(observed.filter(valid), KEYS[name], order, columns, few_copies=name == "trades").select(*columns)
     written = Observation(f"{name}_inserted")
     new = absent_rows(spark, f"{database}.{name}", first, KEYS[name]).select(*columns)
     new.observe(written, F.count("*").alias("rows")).write.insertInto(f"{database}.{name}")

@@ -63,3 +63,8 @@ def test_key_check_leaves_stored_rows_in_place(spark, scratch):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert text.count("Exchange") == 1
     assert "Bucketed: true" in text
+
+
+def test_buckets_grow_with_the_rows():
+    assert sql_tables.buckets_for(5) == 16
+    assert sql_tables.buckets_for(300_000_001) == 301
