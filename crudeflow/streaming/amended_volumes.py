@@ -34,14 +34,15 @@ def _changes(lines: DataFrame, stored: DataFrame | None) -> DataFrame:
     """The trades whose first or last version ``lines`` changes: ``first`` and
     ``last`` as they are now, ``old_first`` and ``old_last`` as they were."""
     version = F.struct(*TRADE_LOAD_ORDER, *RATED)
-    batch = lines.filter(F.col("ref_no").isNotNull()).groupBy("ref_no").agg(F.min(version).alias("first"), F.max(version).alias("last"))
+    # Lines move to their trade before they are sorted for it, one shuffle partition at a time.
+    batch = lines.filter(F.col("ref_no").isNotNull()).repartition("ref_no").groupBy("ref_no").agg(F.min(version).alias("first"), F.max(version).alias("last"))
     if stored is None:
         nothing = F.lit(None).cast(batch.schema["first"].dataType)
         return batch.withColumns({"old_first": nothing, "old_last": nothing})
     # Trade ids grow with time, and stored versions are sorted by them: other ranges are skipped.
     bounds = lines.agg(F.min("ref_no"), F.max("ref_no")).first()
     near = stored.filter(F.col("ref_no").between(*map(F.lit, bounds)))
-    known = near.groupBy("ref_no").agg(F.min("first").alias("old_first"), F.max("last").alias("old_last"))
+    known = near.repartition("ref_no").groupBy("ref_no").agg(F.min("first").alias("old_first"), F.max("last").alias("old_last"))
     joined = batch.join(known, "ref_no", "left").withColumns({
         "first": F.least("first", "old_first"), "last": F.greatest("last", "old_last"),
     })

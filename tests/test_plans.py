@@ -4,10 +4,11 @@ scan, and first rows per key are cut before the shuffle."""
 import pytest
 
 from crudeflow import jobs
+from crudeflow.sources import read_source
+from crudeflow.streaming import amended_volumes
 from plans import plan_text
 
 
-
 @pytest.mark.parametrize("job", [
     jobs.prompt_month_by_date, jobs.implied_prices, jobs.discount_to_benchmarks,
     jobs.monthly_volumes_inclusive_days, jobs.trailing_monthly_volumes, jobs.contract_volumes,
@@ -40,3 +41,9 @@ def test_trades_are_sorted_after_the_shuffle(spark, data_dir):
 def test_amended_trades_move_once(spark, data_dir):
     text = plan_text(jobs.trade_corrections(spark, f"{data_dir}/sf0.001"))
     assert text.count("Exchange") == 1
+
+
+def test_amended_volumes_sort_after_the_shuffle(spark, data_dir):
+    lines = read_source(spark, f"{data_dir}/sf0.001", "trade_exports")
+    text = plan_text(amended_volumes._changes(lines, None))
+    assert text.rindex("Sort ") < text.index("Exchange hashpartitioning")
