@@ -34,12 +34,14 @@ def new_workspace(spark: SparkSession, name: str) -> str:
 # Settings the jobs are designed for on a large cluster: adaptive execution
 # re-plans joins from runtime sizes, coalesces small shuffle partitions and
 # splits skewed ones; the advisory size keeps shuffle partitions near 256 MB.
+# Files are read in smaller splits: sent to many partitions, a split is held in
+# memory, where trade lines take about 16 times their size in Parquet.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
-    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "64m",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
 }
 

@@ -10,6 +10,7 @@ from crudeflow.functions import cast_date_columns
 from crudeflow.operators import create_tables, read_table
 from crudeflow.plans.daily import run_daily_settlements
 from crudeflow.schemas import CALENDAR, SETTLEMENTS, SPOT
+from crudeflow.session import RECOMMENDED_CONF
 from crudeflow.sources import union_batches
 
 D = dt.date
@@ -59,3 +60,9 @@ def test_daily_run_loads_then_extends_spot(spark, scratch):
     assert [(r["settlement_date"], r["instrument"]) for r in spot] == [
         (D(2020, 2, 12), "Mar-20"), (D(2020, 2, 13), "Mar-20")]
     assert read_table(spark, s).filter(F.col("instrument") == "Apr-20").count() == 1
+
+
+def test_recommended_splits_fit_the_memory_of_a_core():
+    # In memory, trade lines take about 16 times their size in Parquet; an executor of 10 GB has four cores.
+    split_mb = int(RECOMMENDED_CONF["spark.sql.files.maxPartitionBytes"].removesuffix("m"))
+    assert 16 * split_mb < 10_000 / 4
